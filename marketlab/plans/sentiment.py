@@ -240,3 +240,33 @@ def sentiment_predict_run(
     out_dir = out_dir or fresh_path(spark, "predictions")
     preds.write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
+
+
+# --- round trips of the jobs' own files ---------------------------------------
+
+
+def lexicon_file_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The lexicon written as a tab-separated file by the lexicon job, read back as a typed table."""
+    from marketlab.sources.text_files import read_lexicon
+
+    path = fresh_path(spark, "lexicon")
+    lexicon_build(spark, folder, path)
+    return read_lexicon(spark, path)
+
+
+def labeled_points_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Training instances written as space-separated lines and read back: label and features."""
+    from marketlab.sources.text_files import read_labeled_points, write_labeled_points
+
+    path = fresh_path(spark, "instances")
+    write_labeled_points(instances(spark, folder), path)
+    return read_labeled_points(spark, path)
+
+
+def model_save_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares weights saved to a fresh folder (twice, the second replacing the first) and restored."""
+    path = fresh_path(spark, "model")
+    weights = return_model_fit(spark, folder)
+    save_model(weights, path)
+    save_model(weights, path)
+    return load_model(spark, path)

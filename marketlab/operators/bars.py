@@ -190,3 +190,51 @@ def bar_log_returns(bars: DataFrame, key: str = "symbol") -> DataFrame:
     return bars.select(
         key, "bar", F.log(F.col("price") / F.lag("price").over(w)).alias("ret")
     ).filter(F.col("bar") >= 1)
+
+
+# Reference SQL (DuckDB) for the five-minute grid jobs, over clean prints.
+def _with_clean(body: str) -> str:
+    from marketlab.operators.trades import CLEAN_PRINTS_SQL
+
+    return f"""
+WITH c AS ({CLEAN_PRINTS_SQL}),
+n AS (SELECT *, epoch_us(ts) AS t,
+             row_number() OVER (PARTITION BY symbol ORDER BY epoch_us(ts), seq) - 1 AS idx FROM c),
+s AS (SELECT symbol, min(t) AS f, max(t) AS l, sum(volume) AS total FROM n GROUP BY symbol),
+g AS (SELECT symbol, f, total, nb, unnest(range(0, nb)) AS bar
+      FROM (SELECT symbol, f, total, CAST(floor((2 * (l - f) + 300000000) / 600000000.0) AS BIGINT) AS nb FROM s)),
+gt AS (SELECT symbol, bar, nb, total, f + bar * 300000000 AS gt FROM g),
+last_at AS (SELECT symbol, t, max(idx) AS idx FROM n GROUP BY symbol, t),
+a AS (SELECT gt.symbol, gt.bar, gt.nb, gt.total, gt.gt, l.idx
+      FROM gt ASOF JOIN last_at l ON gt.symbol = l.symbol AND gt.gt >= l.t)
+{body}
+"""
+
+
+TIME_GRID_SQL = _with_clean("SELECT symbol, bar, make_timestamp(gt) AS bar_ts FROM gt")
+
+ASOF_GRID_SQL = _with_clean(
+    """SELECT a.symbol, a.bar, make_timestamp(a.gt) AS bar_ts, a.idx, n.seq, n.ts, n.price, n.volume
+FROM a JOIN n ON a.symbol = n.symbol AND a.idx = n.idx"""
+)
+
+BAR_TRADE_COUNTS_SQL = _with_clean(
+    """SELECT symbol, bar, idx - coalesce(lag(idx) OVER (PARTITION BY symbol ORDER BY bar), 0) AS cnt FROM a"""
+)
+
+BAR_VOLUME_SQL = _with_clean(
+    """, cv AS (SELECT symbol, idx, sum(volume) OVER (PARTITION BY symbol ORDER BY idx) AS upto FROM n),
+k AS (SELECT symbol, bar, nb, total, idx, lead(idx) OVER (PARTITION BY symbol ORDER BY bar) AS nxt FROM a)
+SELECT k.symbol, k.bar,
+       CASE WHEN k.nxt IS NULL THEN k.total ELSE coalesce(e.upto, 0) END - coalesce(b.upto, 0) AS volbar
+FROM k
+LEFT JOIN cv b ON b.symbol = k.symbol AND b.idx = k.idx - 1
+LEFT JOIN cv e ON e.symbol = k.symbol AND e.idx = k.nxt - 1"""
+)
+
+BAR_VOLUME_ALIGNED_SQL = _with_clean(
+    """, b AS (SELECT n.symbol, CAST(ceil((n.t - s.f) / 300000000.0) AS BIGINT) AS bar, sum(n.volume) AS v
+      FROM n JOIN s ON n.symbol = s.symbol GROUP BY 1, 2)
+SELECT gt.symbol, gt.bar, coalesce(b.v, 0) AS volbar
+FROM gt LEFT JOIN b ON gt.symbol = b.symbol AND gt.bar = b.bar"""
+)

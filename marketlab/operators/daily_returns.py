@@ -74,3 +74,18 @@ def label_mentions(mentions: DataFrame, returns: DataFrame, horizon: int = 0) ->
     return mentions.join(table, ["post_date", "stock_id"]).select(
         "post_id", "post_date", "stock_id", "ret", "text"
     )
+
+
+# Reference SQL (DuckDB) for the return-table jobs.
+DAILY_RETURNS_SQL = """
+WITH p AS (SELECT DISTINCT trade_date, symbol, adj_close FROM daily_prices WHERE adj_close IS NOT NULL)
+SELECT trade_date, symbol, adj_close / lag(adj_close) OVER (PARTITION BY symbol ORDER BY trade_date) - 1 AS ret
+FROM p
+"""
+
+RETURNS_UNPIVOT_SQL = """
+WITH u AS (UNPIVOT return_matrix ON COLUMNS(* EXCLUDE (trade_date)) INTO NAME ticker VALUE ret)
+SELECT CAST(u.trade_date AS DATE) AS trade_date, c.stock_id, u.ret
+FROM u JOIN companies c ON upper(u.ticker) = upper(c.symbol)
+WHERE u.ret IS NOT NULL
+"""

@@ -202,3 +202,43 @@ def top_words(mentions: DataFrame, lexicon: DataFrame, k: int = 5) -> DataFrame:
         .filter(F.col("rank") <= k)
         .select("stock_id", F.col("polarity").cast("int"), "rank", "word", "uses")
     )
+
+
+# Reference SQL (DuckDB) for the post and lexicon jobs.
+POST_COPIES_SQL = """
+SELECT post_id, any_value(created_at) AS created_at, any_value(lang) AS lang,
+       any_value(text) AS text, count(*) AS copies
+FROM posts GROUP BY post_id
+"""
+
+ENGLISH_POSTS_SQL = """
+SELECT DISTINCT post_id, created_at, text FROM posts WHERE strpos(lang, 'en') > 0
+"""
+
+POST_DATE_SQL_EXPR = (
+    "CASE WHEN regexp_matches(created_at, '" + CREATED_AT_PATTERN + "') THEN "
+    "CAST(try_strptime(substr(created_at, 5), '%b %d %H:%M:%S %z %Y') AT TIME ZONE 'UTC' AS DATE) END"
+)
+
+POST_DATES_SQL = f"""
+SELECT DISTINCT post_id, {POST_DATE_SQL_EXPR} AS post_date FROM posts
+"""
+
+LEXICON_SQL = """
+SELECT lower(word) AS word, CAST(arg_max(pol, seq_num) AS INTEGER) AS polarity
+FROM (SELECT word, seq_num,
+             CASE WHEN positive = '2009' THEN 1 WHEN negative = '2009' THEN -1 END AS pol
+      FROM master_words)
+WHERE pol IS NOT NULL
+GROUP BY lower(word)
+"""
+
+COMPANY_TAGS_SQL = f"""
+WITH p AS (SELECT DISTINCT post_id, created_at, text FROM posts WHERE strpos(lang, 'en') > 0)
+SELECT p.post_id, {POST_DATE_SQL_EXPR.replace('created_at', 'p.created_at')} AS post_date, c.stock_id, p.text
+FROM p JOIN companies c ON list_contains(string_split(lower(p.text), ' '), c.name)
+"""
+
+MENTION_DAILY_COUNTS_SQL = f"""
+SELECT post_date, stock_id, count(DISTINCT post_id) AS mentions FROM ({COMPANY_TAGS_SQL}) GROUP BY 1, 2
+"""

@@ -117,3 +117,38 @@ def late_prints(trades: DataFrame) -> DataFrame:
     return out.filter(F.col("_prev") > F.col("_t")).select(
         "symbol", "seq", "ts", (F.col("_prev") - F.col("_t")).alias("lag_us")
     )
+
+
+# Reference SQL (DuckDB, over the stored tables as views) for the print jobs.
+CLEAN_PRINTS_SQL = """
+SELECT d.symbol, d.seq, d.ts, d.price, d.volume
+FROM (SELECT DISTINCT symbol, seq, ts, price, volume FROM trades) d
+JOIN symbols s ON d.symbol = s.symbol
+WHERE d.price > 0 AND d.volume >= 0
+  AND epoch_us(d.ts) >= epoch_us(s.start_date)
+  AND epoch_us(d.ts) < epoch_us(s.start_date) + 864000000000
+"""
+
+DAILY_VWAP_SQL = f"""
+WITH c AS ({CLEAN_PRINTS_SQL})
+SELECT symbol,
+       DATE '1970-01-01' + CAST(epoch_us(ts) // 86400000000 AS INTEGER) AS trade_date,
+       count(*) AS prints,
+       sum(volume) AS volume,
+       CASE WHEN sum(volume) <> 0 THEN sum(price * volume) / sum(volume) END AS vwap,
+       arg_min(price, [epoch_us(ts), seq]) AS open,
+       max(price) AS high,
+       min(price) AS low,
+       arg_max(price, [epoch_us(ts), seq]) AS close
+FROM c GROUP BY 1, 2
+"""
+
+LATE_PRINTS_SQL = """
+WITH d AS (SELECT DISTINCT symbol, seq, ts FROM trades),
+w AS (
+  SELECT symbol, seq, ts,
+         max(epoch_us(ts)) OVER (PARTITION BY symbol ORDER BY seq
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+  FROM d)
+SELECT symbol, seq, ts, prev_max - epoch_us(ts) AS lag_us FROM w WHERE prev_max > epoch_us(ts)
+"""

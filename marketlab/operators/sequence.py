@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from marketlab.session import work_dir
 from marketlab.tables import BROADCAST_ROW_LIMIT
 
+# Rows per block of positions: a window task holds one block plus its halo.
 BLOCK_ROWS = 1 << 16
 
 
@@ -83,7 +84,7 @@ def framed(
     numbered: DataFrame,
     before: int,
     after: int,
-    block_rows: int = BLOCK_ROWS,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Assign blocks of ``block_rows`` positions and add halo copies of boundary rows.
 
@@ -93,6 +94,7 @@ def framed(
     Windows over ``(key, _blk)`` ordered by ``pos`` then see every neighbour up to
     ``before`` rows back and ``after`` rows ahead; keep only home rows afterwards.
     """
+    block_rows = block_rows or BLOCK_ROWS
     if before > block_rows or after > block_rows:
         raise ValueError("halo wider than a block")
     blk = F.floor(F.col("pos") / F.lit(block_rows))
@@ -110,8 +112,9 @@ def framed(
     )
 
 
-def blocked(numbered: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def blocked(numbered: DataFrame, block_rows: int | None = None) -> DataFrame:
     """Assign ``_blk`` without halo rows."""
+    block_rows = block_rows or BLOCK_ROWS
     return numbered.withColumn("_blk", F.floor(F.col("pos") / F.lit(block_rows)))
 
 

@@ -91,19 +91,27 @@ def bars(prints, interval_us=300_000_000, alpha=0.95):
     idx = np.searchsorted(t, grid, side="right") - 1
     vol = [r[3] for r in prints]
     cum = np.concatenate([[0], np.cumsum(vol)])
-    ema = en = ed = None
+    # The VWAP is the ratio of two averages; the volume average is kept as a logarithm
+    # so that long runs of empty bars cannot underflow it, and the ratio is updated as a
+    # weighted mean of the new price and the previous ratio.
+    ema = ratio = None
+    log_den = -math.inf
     for k in range(n):
         i = int(idx[k])
-        volbar = (cum[idx[k + 1]] - cum[i]) if k < n - 1 else (cum[-1] - cum[i])
+        volbar = float((cum[idx[k + 1]] - cum[i]) if k < n - 1 else (cum[-1] - cum[i]))
         price = prints[i][2]
-        if k == 0:
-            ema, en, ed = price, price * volbar, volbar
+        ema = price if k == 0 else alpha * price + (1 - alpha) * ema
+        weight = 1.0 if k == 0 else alpha
+        older = log_den + math.log(1 - alpha) if k > 0 else -math.inf
+        if volbar > 0:
+            new = math.log(weight * volbar)
+            log_den = np.logaddexp(new, older)
+            share = math.exp(new - log_den)
+            ratio = price if ratio is None else share * price + (1 - share) * ratio
         else:
-            ema = alpha * price + (1 - alpha) * ema
-            en = alpha * price * volbar + (1 - alpha) * en
-            ed = alpha * volbar + (1 - alpha) * ed
+            log_den = older
         cnt = i if k == 0 else i - int(idx[k - 1])
-        out.append((k, i, price, prints[i][3], cnt, float(volbar), ema, en / ed if ed != 0 else None))
+        out.append((k, i, price, prints[i][3], cnt, volbar, ema, ratio))
     return out
 
 

@@ -21,10 +21,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlab.functions.ticks import plain_number, stamp_micros, utc_date
+from marketlab.functions.ticks import plain_number, stamp_micros, trimmed, utc_date
 from marketlab.operators.sequence import framed, last_before, number_rows
 
 TOLERANCE_US = 2_000_000
@@ -42,14 +42,25 @@ def parse_ticks(lines: DataFrame, years: tuple[int, int] = (2001, 2015)) -> Data
     ``valid`` (price and volume inside the exclusive bounds) or ``out_of_range``
     (which includes a price or volume that is not a plain number).
     """
-    fields = F.split(F.col("raw"), ",", -1)
-    split = lines.select(
+    # Each stage is its own projection: a costly value used several times in the
+    # next stage is computed once, and every stage stays inside generated code.
+    fields = lines.select("seq", "feed", "raw", F.split(F.col("raw"), ",", -1).alias("_f"))
+    texts = fields.select(
         "seq",
         "feed",
         "raw",
-        F.when(F.size(fields) >= 3, stamp_micros(F.get(fields, 0), years)).alias("_t"),
-        plain_number(F.get(fields, 1)).alias("_p"),
-        plain_number(F.get(fields, 2)).alias("_v"),
+        F.size("_f").alias("_nf"),
+        trimmed(F.get(F.col("_f"), 0)).alias("_s0"),
+        trimmed(F.get(F.col("_f"), 1)).alias("_s1"),
+        trimmed(F.get(F.col("_f"), 2)).alias("_s2"),
+    )
+    split = texts.select(
+        "seq",
+        "feed",
+        "raw",
+        F.when(F.col("_nf") >= 3, stamp_micros(F.col("_s0"), years)).alias("_t"),
+        plain_number(F.col("_s1")).alias("_p"),
+        plain_number(F.col("_s2")).alias("_v"),
     )
     well_formed = F.col("_t").isNotNull()
     return split.select(
@@ -91,37 +102,42 @@ def range_flags(parsed: DataFrame) -> DataFrame:
     )
 
 
-def neighbour_vote(parsed: DataFrame, tolerance_us: int = TOLERANCE_US) -> DataFrame:
+def numbered_lines(parsed: DataFrame) -> DataFrame:
+    """All lines numbered per feed in ``seq`` order, well-formed and malformed lines separately.
+
+    ``_wf`` marks well-formed lines; ``pos`` and ``n`` count within ``(feed, _wf)``,
+    so well-formed lines are numbered as if malformed ones were removed.  The
+    numbering is checkpointed, and the well-formedness split happens after it,
+    so the parse runs once per line.
+    """
+    rows = parsed.select(
+        "seq", "feed", "raw", "_t", "price", "volume", "status", (F.col("status") != "malformed").alias("_wf")
+    )
+    return number_rows(rows, ["feed", "_wf"], ["seq"])
+
+
+def neighbour_vote(parsed: DataFrame, tolerance_us: int = TOLERANCE_US, numbered: DataFrame | None = None) -> DataFrame:
     """Well-formed lines with ``pos``, ``_blk``, ``n``, ``ahead``, ``behind`` and ``vote``.
 
     Lines are numbered per feed in ``seq`` order; each block of positions is
     windowed together with the 10 lines before it and the 9 after it.
     """
-    rows = parsed.filter(F.col("status") != "malformed").select(
-        "seq", "feed", "raw", "_t", "price", "volume", "status"
-    )
-    numbered = number_rows(rows, ["feed"], ["seq"])
-    halo = framed(numbered, before=BEHIND[0], after=AHEAD[0])
+    if numbered is None:
+        numbered = numbered_lines(parsed)
+    rows = numbered.filter(F.col("_wf")).drop("_wf")
+    halo = framed(rows, before=BEHIND[0], after=AHEAD[0])
     w = Window.partitionBy("feed", "_blk").orderBy("pos")
-    frame = w.rowsBetween(-BEHIND[0], AHEAD[0])
-    near = F.collect_list(F.struct(F.col("pos").alias("p"), F.col("_t").alias("t"))).over(frame)
-
-    def count_close(lo: int, hi: int):
-        """Neighbours at offsets lo..hi (relative positions) within the tolerance."""
-        return F.size(
-            F.filter(
-                F.col("_near"),
-                lambda x: (x["p"] - F.col("pos")).between(lo, hi)
-                & (F.abs(x["t"] - F.col("_t")) < tolerance_us),
-            )
-        )
 
+    def close(other: Column) -> Column:
+        return F.coalesce(F.abs(other - F.col("_t")) < tolerance_us, F.lit(False)).cast("int")
+
+    ahead = sum(close(F.lead("_t", k).over(w)) for k in range(1, AHEAD[0] + 1))
+    behind = sum(close(F.lag("_t", k).over(w)) for k in range(1, BEHIND[0] + 1))
     voted = (
-        halo.withColumn("_near", near)
+        halo.withColumn("ahead", ahead)
+        .withColumn("behind", behind)
         .filter(F.col("_home"))
-        .withColumn("ahead", count_close(1, AHEAD[0]))
-        .withColumn("behind", count_close(-BEHIND[0], -1))
-        .drop("_home", "_near")
+        .drop("_home")
     )
     return voted.withColumn(
         "vote",
@@ -192,10 +208,11 @@ def scrub_ticks(parsed: DataFrame, tolerance_us: int = TOLERANCE_US) -> DataFram
     Columns: seq, feed, raw, verdict, status, _t, price, volume, plus ``pos``
     and ``_blk`` (null for malformed lines).
     """
-    judged = scrub_voted(neighbour_vote(parsed, tolerance_us), tolerance_us).select(
+    numbered = numbered_lines(parsed)
+    judged = scrub_voted(neighbour_vote(parsed, tolerance_us, numbered), tolerance_us).select(
         "seq", "feed", "raw", "verdict", "status", "_t", "price", "volume", "pos", "_blk"
     )
-    malformed = parsed.filter(F.col("status") == "malformed").select(
+    malformed = numbered.filter(~F.col("_wf")).select(
         "seq",
         "feed",
         "raw",

@@ -172,19 +172,32 @@ def _chain_fold(tolerance_us: int):
     return fold
 
 
-def scrub_voted(voted: DataFrame, tolerance_us: int = TOLERANCE_US) -> DataFrame:
+def scrub_voted(
+    voted: DataFrame, tolerance_us: int = TOLERANCE_US, initial: DataFrame | None = None
+) -> DataFrame:
     """Add ``verdict`` (signal or noise) to voted lines.
 
     Anchors (in range and voted) are signal.  Each other in-range line is
     attached to the latest earlier anchor of its feed; lines before a feed's
     first anchor can never be near a signal line and are noise.  Each chain is
     folded in arrival order by a streaming pass over rows sorted by chain.
+
+    ``initial`` (feed, at) gives, for a feed whose earlier lines were judged
+    before, the time of its latest signal line; it acts as an anchor before all
+    of ``voted``.
     """
     in_range = F.col("status") == "valid"
     anchor = in_range & F.col("vote")
     with_anchor = last_before(
         voted, ["feed"], F.struct(F.col("pos").alias("apos"), F.col("_t").alias("at")), anchor, "_anchor"
     )
+    if initial is not None:
+        seed = F.struct(F.lit(-1).cast("long").alias("apos"), F.col("_seed_t").alias("at"))
+        with_anchor = (
+            with_anchor.join(initial.select("feed", F.col("at").alias("_seed_t")), "feed", "left")
+            .withColumn("_anchor", F.coalesce(F.col("_anchor"), F.when(F.col("_seed_t").isNotNull(), seed)))
+            .drop("_seed_t")
+        )
     chains = (
         with_anchor.filter(in_range & ~F.col("vote") & F.col("_anchor").isNotNull())
         .select("feed", "pos", F.col("_t").alias("t"), "_anchor.apos", "_anchor.at")

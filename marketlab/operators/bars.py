@@ -44,7 +44,7 @@ def key_spans(prints: DataFrame, key: str, interval_us: int, keys_bounded: bool)
 
     The table has one row per key.  When the caller cannot bound the number of
     keys (``keys_bounded`` false) the table is checkpointed and counted before it
-    is broadcast; otherwise its size is bounded by a reference table already
+    is broadcast; otherwise its size is bounded by a lookup table already
     checked, such as the symbol list the prints were validated against.
     """
     t = _micros()
@@ -192,7 +192,7 @@ def bar_log_returns(bars: DataFrame, key: str = "symbol") -> DataFrame:
     ).filter(F.col("bar") >= 1)
 
 
-# Reference SQL (DuckDB) for the five-minute grid jobs, over clean prints.
+# Check SQL (DuckDB) for the five-minute grid jobs, over clean prints.
 def _with_clean(body: str) -> str:
     from marketlab.operators.trades import CLEAN_PRINTS_SQL
 

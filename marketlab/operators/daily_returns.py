@@ -76,7 +76,7 @@ def label_mentions(mentions: DataFrame, returns: DataFrame, horizon: int = 0) ->
     )
 
 
-# Reference SQL (DuckDB) for the return-table jobs.
+# Check SQL (DuckDB) for the return-table jobs.
 DAILY_RETURNS_SQL = """
 WITH p AS (SELECT DISTINCT trade_date, symbol, adj_close FROM daily_prices WHERE adj_close IS NOT NULL)
 SELECT trade_date, symbol, adj_close / lag(adj_close) OVER (PARTITION BY symbol ORDER BY trade_date) - 1 AS ret

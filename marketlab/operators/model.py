@@ -1,10 +1,10 @@
-"""Linear return model without intercept: fit, reference gradient fit, scoring and error.
+"""Linear return model without intercept: fit, fixed-step gradient fit, scoring and error.
 
 Every fit reads the training instances once: one aggregate forms ``X'X`` and
 ``X'y`` (each instance contributes its outer products, combined map-side), and
 the solve runs on that ``d x d`` summary.  The least-squares weights are the
 minimum-norm solution of the normal equations, so a feature that is zero in
-every row gets weight 0.  The reference gradient fit applies its 100 full-batch
+every row gets weight 0.  The fixed-step gradient fit applies its 100 full-batch
 steps ``w -= (0.1 / sqrt(t)) * (X'X w - X'y) / n`` to the same summary, which is
 the same arithmetic as summing the per-row gradients.
 """

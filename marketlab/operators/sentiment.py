@@ -204,7 +204,7 @@ def top_words(mentions: DataFrame, lexicon: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the post and lexicon jobs.
+# Check SQL (DuckDB) for the post and lexicon jobs.
 POST_COPIES_SQL = """
 SELECT post_id, any_value(created_at) AS created_at, any_value(lang) AS lang,
        any_value(text) AS text, count(*) AS copies

@@ -119,7 +119,7 @@ def late_prints(trades: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over the stored tables as views) for the print jobs.
+# Check SQL (DuckDB, over the stored tables as views) for the print jobs.
 CLEAN_PRINTS_SQL = """
 SELECT d.symbol, d.seq, d.ts, d.price, d.volume
 FROM (SELECT DISTINCT symbol, seq, ts, price, volume FROM trades) d

@@ -17,7 +17,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast after checking that it really is small.
 
-    Reference tables (symbols, companies, lexicon) are counted first; above the
+    Lookup tables (symbols, companies, lexicon) are counted first; above the
     limit they are returned unmarked and the join falls back to a shuffle.
     """
     return F.broadcast(df) if df.count() <= limit else df

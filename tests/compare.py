@@ -1,4 +1,4 @@
-"""Comparing result tables: Spark against DuckDB or a Python reference, as multisets of rows."""
+"""Comparing result tables: Spark against DuckDB or a plain-Python statement, as multisets of rows."""
 
 from __future__ import annotations
 

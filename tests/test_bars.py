@@ -9,7 +9,7 @@ from marketlab.operators import bars as B
 from marketlab.operators import sequence
 from marketlab.operators import trades as T
 from marketlab.plans import bars as plans
-from tests import reference
+from tests import rules
 
 SCHEMA = "symbol string, seq long, ts timestamp, price double, volume long"
 
@@ -56,7 +56,7 @@ def test_bars_match_recurrence(spark, request, which):
     total = 0
     for sym, g in clean.groupby("symbol"):
         prints = [(s, int(t.value // 1000), p, v) for s, t, p, v in g[["seq", "ts", "price", "volume"]].itertuples(index=False)]
-        for bar, idx, price, vol, cnt, volbar, ema, vwap in reference.bars(prints):
+        for bar, idx, price, vol, cnt, volbar, ema, vwap in rules.bars(prints):
             row = got.loc[(sym, bar)]
             assert row.price == price and row.volume == vol and row.cnt == cnt and row.volbar == volbar
             assert row.ema_price == pytest.approx(ema, rel=1e-12)

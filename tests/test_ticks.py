@@ -7,7 +7,7 @@ from pyspark.sql import Row
 from marketlab.operators import sequence
 from marketlab.operators import ticks as K
 from marketlab.plans import ticks as plans
-from tests import reference
+from tests import rules
 
 
 def _lines(spark, rows):
@@ -43,7 +43,7 @@ def test_parse_statuses(spark):
     ]
     got = plans.K.parse_ticks(_lines(spark, rows)).toPandas().set_index("seq")
     for seq, _, raw in rows:
-        t, p, v, status = reference.parse_line(raw)
+        t, p, v, status = rules.parse_line(raw)
         assert got.loc[seq, "status"] == status, raw
         if status != "malformed":
             assert got.loc[seq, "_t"] == t
@@ -67,7 +67,7 @@ def test_return_gap_bounds(spark):
     rets = K.tick_returns(K.scrub_ticks(K.parse_ticks(_lines(spark, rows)))).toPandas()
     last = rets.groupby("feed").seq.max()
     assert set(last.index) >= {"gap50000", "gap1000000"}
-    want = reference.scrub(rows)[2]
+    want = rules.scrub(rows)[2]
     assert sorted((f, s) for f, s, _ in want) == sorted(zip(rets.feed, rets.seq))
 
 
@@ -83,13 +83,13 @@ def test_price_change_uses_time_order(spark):
 
 @pytest.mark.parametrize("which", ["small_tables", "odd_tables"])
 @pytest.mark.parametrize("block_rows", [16, None])
-def test_scrub_matches_reference(spark, request, monkeypatch, which, block_rows):
+def test_scrub_matches_rules(spark, request, monkeypatch, which, block_rows):
     """Verdicts, votes and returns equal the sequential rules, with tiny blocks or the default."""
     if block_rows:
         monkeypatch.setattr(sequence, "BLOCK_ROWS", block_rows)
     folder = request.getfixturevalue(which)
     lines = pd.read_parquet(f"{folder}/tick_lines.parquet")
-    verdicts, votes, rets = reference.scrub(lines[["seq", "feed", "raw"]].itertuples(index=False))
+    verdicts, votes, rets = rules.scrub(lines[["seq", "feed", "raw"]].itertuples(index=False))
     scrubbed = plans.scrubbed(spark, folder).checkpoint()
     got = scrubbed.select("seq", "verdict").toPandas()
     assert len(got) == len(lines)

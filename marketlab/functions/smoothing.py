@@ -27,15 +27,23 @@ def fold_rows(alpha: float) -> int:
 
 
 def ema(value: Column, window: WindowSpec, alpha: float) -> Column:
-    """Exponential moving average of ``value`` over ``window`` (partition and order only)."""
+    """Exponential moving average of ``value`` over ``window`` (partition and order only).
+
+    ``E_k`` is a fixed linear combination of the last ``K + 1`` values: weight
+    ``alpha * (1 - alpha)^m`` for the value ``m`` rows back, and ``(1 - alpha)^m``
+    when that value is the first of the partition.  Each term is a ``lag``, an
+    offset window function, so the sum stays in generated code.
+    """
     k = fold_rows(alpha)
-    frame = window.rowsBetween(-k, 0)
-    history = F.collect_list(value.cast("double")).over(frame)
-    return F.aggregate(
-        F.slice(history, 2, k + 1),
-        F.element_at(history, 1),
-        lambda acc, y: F.lit(alpha) * y + F.lit(1 - alpha) * acc,
-    )
+    keep = 1.0 - alpha
+    y = value.cast("double")
+    total = y * F.when(F.lag(y, 1).over(window).isNull(), F.lit(1.0)).otherwise(F.lit(alpha))
+    for m in range(1, k + 1):
+        back = F.lag(y, m).over(window)
+        first = F.lag(y, m + 1).over(window).isNull()
+        coef = F.when(first, F.lit(keep**m)).otherwise(F.lit(alpha * keep**m))
+        total = total + F.coalesce(back * coef, F.lit(0.0))
+    return total
 
 
 def gap_weighted_ratio(
@@ -47,29 +55,15 @@ def gap_weighted_ratio(
     bars skipped between rows decay both sums by ``(1 - alpha)`` per bar; ``seeded``
     marks the series' first bar, which enters with weight 1 instead of ``alpha``.
     Only the ratio is formed, so long runs of empty bars cannot underflow it.
+    The last ``K + 1`` weighted rows are combined through ``lag`` terms.
     """
     k = fold_rows(alpha)
-    frame = window.rowsBetween(-k, 0)
-    rows = F.collect_list(F.struct(num.alias("n"), den.alias("d"), step.alias("s"), seeded.alias("z"))).over(frame)
-    keep = F.lit(1 - alpha)
-
-    def weight(r: Column) -> Column:
-        return F.when(r["z"], F.lit(1.0)).otherwise(F.lit(alpha))
-
-    first = F.element_at(rows, 1)
-    init = F.struct(
-        (weight(first) * first["n"]).alias("n"),
-        (weight(first) * first["d"]).alias("d"),
-        first["s"].alias("s"),
-    )
-
-    def merge(acc: Column, r: Column) -> Column:
-        decay = F.pow(keep, (r["s"] - acc["s"]).cast("double"))
-        return F.struct(
-            (acc["n"] * decay + weight(r) * r["n"]).alias("n"),
-            (acc["d"] * decay + weight(r) * r["d"]).alias("d"),
-            r["s"].alias("s"),
-        )
-
-    total = F.aggregate(F.slice(rows, 2, k + 1), init, merge)
-    return total["n"] / total["d"]
+    keep = F.lit(1.0 - alpha)
+    total_n = total_d = F.lit(0.0)
+    for m in range(0, k + 1):
+        n_m, d_m = F.lag(num, m).over(window), F.lag(den, m).over(window)
+        s_m, z_m = F.lag(step, m).over(window), F.lag(seeded, m).over(window)
+        weight = F.when(z_m, F.lit(1.0)).otherwise(F.lit(alpha)) * F.pow(keep, (step - s_m).cast("double"))
+        total_n = total_n + F.coalesce(weight * n_m, F.lit(0.0))
+        total_d = total_d + F.coalesce(weight * d_m, F.lit(0.0))
+    return total_n / total_d

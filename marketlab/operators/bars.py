@@ -151,23 +151,25 @@ def smooth_bars(frame: DataFrame, key: str = "symbol", alpha: float = ALPHA) ->
     some volume has traded.
     """
     w = Window.partitionBy(key).orderBy("bar")
-    with_ema = frame.withColumn("ema_price", ema(F.col("price"), w, alpha))
-    busy = with_ema.filter(F.col("volbar") > 0).select(
-        key,
-        "bar",
-        gap_weighted_ratio(
-            F.col("price") * F.col("volbar"),
-            F.col("volbar").cast("double"),
-            F.col("bar"),
-            w,
-            alpha,
-            F.col("bar") == 0,
-        ).alias("_vwap"),
+    # Non-empty bars form their own window partition within the key, so the ratio
+    # is folded over them alone without a self-join; the key's hash partitioning
+    # already satisfies both windows.
+    busy = Window.partitionBy(key, "_busy").orderBy("bar")
+    ratio = gap_weighted_ratio(
+        F.col("price") * F.col("volbar"),
+        F.col("volbar").cast("double"),
+        F.col("bar"),
+        busy,
+        alpha,
+        F.col("bar") == 0,
+    )
+    return (
+        frame.withColumn("_busy", F.col("volbar") > 0)
+        .withColumn("ema_price", ema(F.col("price"), w, alpha))
+        .withColumn("_vwap", F.when(F.col("_busy"), ratio))
+        .withColumn("vwap", F.last("_vwap", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .drop("_vwap", "_busy")
     )
-    return with_ema.join(busy, [key, "bar"], "left").withColumn(
-        "vwap",
-        F.last("_vwap", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)),
-    ).drop("_vwap")
 
 
 def vwap_bars(

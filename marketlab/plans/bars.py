@@ -22,7 +22,9 @@ def load_symbols(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, folder: str) -> DataFrame:
-    return T.clean_prints(load_trades(spark, folder), load_symbols(spark, folder))
+    """Valid, deduplicated prints, checkpointed: the grid, the buckets and the spans all read them,
+    and one stored copy replaces three deduplicating shuffles of the trade table."""
+    return T.clean_prints(load_trades(spark, folder), load_symbols(spark, folder)).checkpoint()
 
 
 def trade_clean(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ feed may hold a third of all rows.  Instead:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,6 +40,8 @@ def number_rows(
     keys: Sequence[str],
     order: Sequence[str | Column],
     partitions: int | None = None,
+    range_on: Sequence[str] | None = None,
+    derive: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``pos`` (0-based position within the key in ``order``) and ``n`` (rows of the key).
 
@@ -47,14 +49,23 @@ def number_rows(
     run.  The range-partitioned, numbered rows are checkpointed to the shared
     work folder: that pins the numbering and cuts the lineage, so a lost
     executor does not force the range shuffle to run again.
+
+    ``range_on`` (default ``keys + order``) are the columns the range shuffle
+    uses, and ``derive`` adds columns after it.  Ranging on cheap stored columns
+    and deriving costly ones (such as a parse that yields a key) afterwards keeps
+    the range sampling pass from computing them too.  A range on ``(k, o)``
+    serves keys ``(k, d)`` and order ``o`` for any derived ``d``.
     """
     keys = list(keys)
     work_dir(df.sparkSession)
     n_parts = _partitions(df, partitions)
     sort_cols = [F.col(k) for k in keys] + [F.col(c) if isinstance(c, str) else c for c in order]
+    range_cols = [F.col(c) for c in range_on] if range_on else sort_cols
+    shuffled = df.repartitionByRange(n_parts, *range_cols)
+    if derive is not None:
+        shuffled = derive(shuffled)
     ranged = (
-        df.repartitionByRange(n_parts, *sort_cols)
-        .sortWithinPartitions(*sort_cols)
+        shuffled.sortWithinPartitions(*sort_cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint()

@@ -102,18 +102,23 @@ def range_flags(parsed: DataFrame) -> DataFrame:
     )
 
 
-def numbered_lines(parsed: DataFrame) -> DataFrame:
+def numbered_lines(parsed: DataFrame, years: tuple[int, int] = (2001, 2015)) -> DataFrame:
     """All lines numbered per feed in ``seq`` order, well-formed and malformed lines separately.
 
     ``_wf`` marks well-formed lines; ``pos`` and ``n`` count within ``(feed, _wf)``,
-    so well-formed lines are numbered as if malformed ones were removed.  The
-    numbering is checkpointed, and the well-formedness split happens after it,
-    so the parse runs once per line.
+    so well-formed lines are numbered as if malformed ones were removed.  The raw
+    lines are range-partitioned on ``(feed, seq)`` and parsed after the shuffle,
+    so the parse runs once per line; the numbering is checkpointed and the
+    well-formedness split happens after it.
     """
-    rows = parsed.select(
-        "seq", "feed", "raw", "_t", "price", "volume", "status", (F.col("status") != "malformed").alias("_wf")
-    )
-    return number_rows(rows, ["feed", "_wf"], ["seq"])
+
+    def parse(lines: DataFrame) -> DataFrame:
+        return parse_ticks(lines, years).select(
+            "seq", "feed", "raw", "_t", "price", "volume", "status", (F.col("status") != "malformed").alias("_wf")
+        )
+
+    raw = parsed.select("seq", "feed", "raw")
+    return number_rows(raw, ["feed", "_wf"], ["seq"], range_on=["feed", "seq"], derive=parse)
 
 
 def neighbour_vote(parsed: DataFrame, tolerance_us: int = TOLERANCE_US, numbered: DataFrame | None = None) -> DataFrame:

@@ -20,9 +20,9 @@ pass over rows sorted by chain, holding one time stamp of state at a time.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlab.functions.ticks import plain_number, stamp_micros, trimmed, utc_date
 from marketlab.operators.sequence import framed, last_before, number_rows
@@ -153,26 +153,26 @@ def neighbour_vote(parsed: DataFrame, tolerance_us: int = TOLERANCE_US, numbered
 
 
 def _chain_fold(tolerance_us: int):
-    """Accept chain rows in order: a row is accepted when within tolerance of the last accepted time."""
+    """Judge chain rows in order: signal when within tolerance of the last accepted time."""
 
     def fold(batches):
         group = None
         state = 0
         for pdf in batches:
             feeds = pdf["feed"].to_numpy()
-            anchors = pdf["apos"].to_numpy()
-            anchor_t = pdf["at"].to_numpy()
-            times = pdf["t"].to_numpy()
-            accepted = np.zeros(len(pdf), dtype=bool)
+            anchors = pdf["_apos"].to_numpy()
+            anchor_t = pdf["_at"].to_numpy()
+            times = pdf["_t"].to_numpy()
+            verdict = np.full(len(pdf), "noise", dtype=object)
             for i in range(len(pdf)):
                 g = (feeds[i], anchors[i])
                 if g != group:
                     group = g
                     state = anchor_t[i]
                 if abs(int(times[i]) - int(state)) <= tolerance_us:
-                    accepted[i] = True
+                    verdict[i] = "signal"
                     state = times[i]
-            yield pd.DataFrame({"feed": feeds, "pos": pdf["pos"].to_numpy(), "accepted": accepted})
+            yield pdf.assign(verdict=verdict)
 
     return fold
 
@@ -203,21 +203,17 @@ def scrub_voted(
             .withColumn("_anchor", F.coalesce(F.col("_anchor"), F.when(F.col("_seed_t").isNotNull(), seed)))
             .drop("_seed_t")
         )
-    chains = (
-        with_anchor.filter(in_range & ~F.col("vote") & F.col("_anchor").isNotNull())
-        .select("feed", "pos", F.col("_t").alias("t"), "_anchor.apos", "_anchor.at")
-        .repartition("feed", "apos")
-        .sortWithinPartitions("feed", "apos", "pos")
-    )
-    accepted = chains.mapInPandas(_chain_fold(tolerance_us), "feed string, pos long, accepted boolean")
-    return (
-        with_anchor.join(accepted, ["feed", "pos"], "left")
-        .withColumn(
-            "verdict",
-            F.when(anchor | F.coalesce(F.col("accepted"), F.lit(False)), F.lit("signal")).otherwise(F.lit("noise")),
-        )
-        .drop("accepted", "_anchor")
+    flat = with_anchor.withColumn("_apos", F.col("_anchor.apos")).withColumn("_at", F.col("_anchor.at")).drop("_anchor")
+    in_chain = in_range & ~F.col("vote") & F.col("_apos").isNotNull()
+    settled = flat.filter(~in_chain).withColumn(
+        "verdict", F.when(anchor, F.lit("signal")).otherwise(F.lit("noise"))
     )
+    # Chain rows are few; they travel whole through the fold, so the judged rows
+    # are a union and the full table is never joined back or shuffled again.
+    chains = flat.filter(in_chain).repartition("feed", "_apos").sortWithinPartitions("feed", "_apos", "pos")
+    schema = T.StructType(chains.schema.fields + [T.StructField("verdict", T.StringType())])
+    judged = chains.mapInPandas(_chain_fold(tolerance_us), schema)
+    return settled.unionByName(judged).drop("_apos", "_at")
 
 
 def scrub_ticks(parsed: DataFrame, tolerance_us: int = TOLERANCE_US) -> DataFrame:

@@ -191,6 +191,7 @@ def scrub_voted(
     before, the time of its latest signal line; it acts as an anchor before all
     of ``voted``.
     """
+    voted = voted.drop("verdict")
     in_range = F.col("status") == "valid"
     anchor = in_range & F.col("vote")
     with_anchor = last_before(

@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 from marketlab.tables import small
 
 
-def daily_returns(prices: DataFrame) -> DataFrame:
+def daily_returns(prices: DataFrame, inverse: bool = False) -> DataFrame:
     """trade_date, symbol, ret = adj_close / previous remaining adj_close - 1 (null for the first day).
 
     Repeated (date, symbol) rows count once and null prices are dropped first,
     so a missing day makes the return span the gap.  One window per symbol over
-    its trading days.
+    its trading days.  ``inverse`` gives ``previous / current - 1`` instead.
     """
     clean = prices.filter(F.col("adj_close").isNotNull()).dropDuplicates(["trade_date", "symbol"])
     w = Window.partitionBy("symbol").orderBy("trade_date")
     prev = F.lag("adj_close").over(w)
-    return clean.select("trade_date", "symbol", (F.try_divide(F.col("adj_close"), prev) - 1).alias("ret"))
+    ratio = F.try_divide(prev, F.col("adj_close")) if inverse else F.try_divide(F.col("adj_close"), prev)
+    return clean.select("trade_date", "symbol", (ratio - 1).alias("ret"))
 
 
 def ticker_order(tickers: Sequence[str], companies: Sequence[tuple[str, int]]) -> list[str]:

@@ -187,7 +187,10 @@ def vwap_bars(
 
 
 def bar_log_returns(bars: DataFrame, key: str = "symbol") -> DataFrame:
-    """``ln(price_k / price_(k-1))`` for bars ``k >= 1``; empty bars repeat the price and give 0."""
+    """``ln(price_k / price_(k-1))`` for bars ``k >= 1``; empty bars repeat the price and give 0.
+
+    One window per key over its bars, whose number is set by the key's time span.
+    """
     w = Window.partitionBy(key).orderBy("bar")
     return bars.select(
         key, "bar", F.log(F.col("price") / F.lag("price").over(w)).alias("ret")
@@ -240,3 +243,21 @@ BAR_VOLUME_ALIGNED_SQL = _with_clean(
 SELECT gt.symbol, gt.bar, coalesce(b.v, 0) AS volbar
 FROM gt LEFT JOIN b ON gt.symbol = b.symbol AND gt.bar = b.bar"""
 )
+
+
+def realized_volatility(bars: DataFrame, key: str = "symbol") -> DataFrame:
+    """Per key and UTC day of the bar: bar returns, realized variance and volatility.
+
+    Uses the five-minute log returns of consecutive bars (an empty bar repeats
+    the price and contributes 0); realized variance is their sum of squares.
+    """
+    from marketlab.functions.ticks import utc_date
+
+    rets = bar_log_returns(bars.select(key, "bar", "bar_ts", "price"), key)
+    dated = rets.join(bars.select(key, "bar", "bar_ts"), [key, "bar"])
+    return (
+        dated.withColumn("trade_date", utc_date(F.unix_micros("bar_ts")))
+        .groupBy(key, "trade_date")
+        .agg(F.count("ret").alias("returns"), F.sum(F.col("ret") * F.col("ret")).alias("realized_var"))
+        .withColumn("realized_vol", F.sqrt("realized_var"))
+    )

@@ -110,6 +110,12 @@ def bar_return_normality(spark: SparkSession, folder: str) -> DataFrame:
     return N.normality_report(rets, "ret", ["bar"], keys=["symbol"])
 
 
+def bar_realized_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily realized variance and volatility per symbol from five-minute bar log returns."""
+    bars = bars_of(clean(spark, folder)).checkpoint()
+    return B.realized_volatility(bars).select("symbol", "trade_date", "returns", "realized_var", "realized_vol")
+
+
 def store_bars(prints: DataFrame, store: str) -> None:
     """Write clean prints and their bars to ``store``, one partition per symbol."""
     prints = prints.checkpoint()

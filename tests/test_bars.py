@@ -2,6 +2,8 @@
 
 import math
 
+import numpy as np
+
 import pandas as pd
 import pytest
 
@@ -106,3 +108,18 @@ def test_upsert_equals_full_run(spark, small_tables):
     assert len(a) == len(b)
     assert (a[key + ["cnt", "volbar", "volume"]].values == b[key + ["cnt", "volbar", "volume"]].values).all()
     assert all(math.isclose(x, y, rel_tol=1e-12) for x, y in zip(a.ema_price, b.ema_price))
+
+
+def test_realized_volatility_matches_direct_sum(spark, small_tables):
+    got = plans.bar_realized_volatility(spark, small_tables).toPandas()
+    bars = plans.bars_of(plans.clean(spark, small_tables)).toPandas().sort_values(["symbol", "bar"])
+    bars["ret"] = bars.groupby("symbol").price.transform(lambda p: np.log(p / p.shift()))
+    bars["trade_date"] = bars.bar_ts.dt.date
+    want = bars.dropna(subset=["ret"]).groupby(["symbol", "trade_date"]).ret.agg(
+        returns="size", realized_var=lambda r: float((r * r).sum())
+    ).reset_index()
+    m = got.merge(want, on=["symbol", "trade_date"], suffixes=("", "_w"))
+    assert len(m) == len(got) == len(want)
+    assert (m.returns == m.returns_w).all()
+    assert np.allclose(m.realized_var, m.realized_var_w, rtol=1e-12, atol=0)
+    assert np.allclose(m.realized_vol, np.sqrt(m.realized_var_w), rtol=1e-12, atol=0)

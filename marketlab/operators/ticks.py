@@ -92,14 +92,21 @@ def range_check():
 
 
 def range_flags(parsed: DataFrame) -> DataFrame:
-    """seq, feed, price_ok, volume_ok, in_range for every line that is not malformed."""
-    return parsed.filter(F.col("status") != "malformed").select(
+    """seq, feed, price_ok, volume_ok, in_range for every line that is not malformed.
+
+    Flags and status are computed in one pass and stored; malformed lines are
+    dropped from the stored rows.  Filtering the parse directly would let the
+    optimizer copy the whole parse into the filter and run it twice per line.
+    """
+    flagged = parsed.select(
         "seq",
         "feed",
+        "status",
         _between_open("price", PRICE_BOUNDS).alias("price_ok"),
         _between_open("volume", VOLUME_BOUNDS).alias("volume_ok"),
         range_check().alias("in_range"),
-    )
+    ).checkpoint()
+    return flagged.filter(F.col("status") != "malformed").drop("status")
 
 
 def numbered_lines(parsed: DataFrame, years: tuple[int, int] = (2001, 2015)) -> DataFrame:

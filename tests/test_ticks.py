@@ -117,3 +117,18 @@ def test_noise_summary_adds_up(spark, odd_tables):
     repeats = (lines.raw == lines.groupby("feed").raw.shift()).sum()
     assert s.repeats.sum() == repeats
     assert s.lines.sum() == len(lines)
+
+
+def test_range_flags(spark, odd_tables):
+    lines = pd.read_parquet(f"{odd_tables}/tick_lines.parquet")
+    got = plans.tick_range_flags(spark, odd_tables).toPandas().set_index("seq")
+    want = {}
+    for seq, raw in zip(lines.seq, lines.raw):
+        t, p, v, status = rules.parse_line(raw)
+        if status != "malformed":
+            pok = p is not None and 0 < p < 20000
+            vok = v is not None and 0 < v < 1e7
+            want[seq] = (pok, vok, pok and vok)
+    assert len(got) == len(want)
+    for seq, flags in want.items():
+        assert tuple(got.loc[seq, ["price_ok", "volume_ok", "in_range"]]) == flags

@@ -94,40 +94,32 @@ def build_lexicon(master: DataFrame, flag: str = BASE_YEAR) -> DataFrame:
     )
 
 
-def post_word_counts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """post_id, n_tokens, n_pos, n_neg for each distinct post of ``posts`` (post_id, text).
+def sentiment_counts(mentions: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Mentions (one row per post_id and stock_id) with n_tokens, n_pos and n_neg of their text.
 
-    Every token is looked up in the broadcast lexicon; only matches are grouped,
-    and the grouping combines map-side before the shuffle.
+    The token total is computed in place.  Only tokens found in the broadcast
+    lexicon leave the map side: they are grouped per mention (combined before
+    the shuffle) and joined back, so text-bearing rows are shuffled once.
     """
     lex = small(lexicon.select("word", "polarity"))
-    distinct_posts = posts.select("post_id", "text").dropDuplicates(["post_id"])
     hits = (
-        distinct_posts.select("post_id", F.explode(tokens(F.col("text"))).alias("_tok"))
+        mentions.select("post_id", "stock_id", F.explode(tokens(F.col("text"))).alias("_tok"))
         .join(lex, F.col("_tok") == F.col("word"))
-        .groupBy("post_id")
+        .groupBy("post_id", "stock_id")
         .agg(
-            F.count_if(F.col("polarity") == 1).alias("n_pos"),
-            F.count_if(F.col("polarity") == -1).alias("n_neg"),
+            F.count_if(F.col("polarity") == 1).alias("_pos"),
+            F.count_if(F.col("polarity") == -1).alias("_neg"),
         )
     )
     return (
-        distinct_posts.select("post_id", F.size(tokens(F.col("text"))).cast("long").alias("n_tokens"))
-        .join(hits, "post_id", "left")
-        .select(
-            "post_id",
-            "n_tokens",
-            F.coalesce("n_pos", F.lit(0)).cast("long").alias("n_pos"),
-            F.coalesce("n_neg", F.lit(0)).cast("long").alias("n_neg"),
-        )
+        mentions.withColumn("n_tokens", F.size(tokens(F.col("text"))).cast("long"))
+        .join(hits, ["post_id", "stock_id"], "left")
+        .withColumn("n_pos", F.coalesce("_pos", F.lit(0)).cast("long"))
+        .withColumn("n_neg", F.coalesce("_neg", F.lit(0)).cast("long"))
+        .drop("_pos", "_neg")
     )
 
 
-def sentiment_counts(mentions: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Mentions with n_tokens, n_pos and n_neg of their text."""
-    return mentions.join(post_word_counts(mentions, lexicon), "post_id")
-
-
 def ratios(counts: DataFrame) -> DataFrame:
     """Add pos and neg: word counts over (1 + tokens)."""
     den = F.col("n_tokens") + 1

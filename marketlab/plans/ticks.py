@@ -139,6 +139,7 @@ def tick_quality_run(spark: SparkSession, folder: str, out_dir: str | None = Non
     out_dir = out_dir or fresh_path(spark, "tick-quality")
     judged = scrubbed(spark, folder).checkpoint()
     write_signal_noise(judged, f"{out_dir}/lines")
-    report = N.normality_report(K.tick_returns(judged), "ret", RETURN_TIEBREAK).checkpoint()
+    rets = K.tick_returns(judged).checkpoint()
+    report = N.normality_report(rets, "ret", RETURN_TIEBREAK).checkpoint()
     report.write.mode("overwrite").parquet(f"{out_dir}/report")
     return report

@@ -313,3 +313,31 @@ def daily_ohlcv(scrubbed: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("ticks"),
         )
     )
+
+
+GAP_LEVELS = (0.5, 0.9, 0.99)
+
+
+def gap_profile(scrubbed: DataFrame, levels: tuple[float, ...] = GAP_LEVELS, accuracy: int = 10_000) -> DataFrame:
+    """Per feed and UTC day: the number of gaps between consecutive signal ticks and their quantiles.
+
+    A gap is the absolute time difference (microseconds) between a signal tick
+    and the previous signal tick of its feed in arrival order; it is dated by
+    the later tick.  The previous tick comes from the per-block carry, and the
+    quantiles from a mergeable sketch, so no feed is gathered in one task.
+    """
+    signal = scrubbed.filter(F.col("verdict") == "signal")
+    paired = last_before(signal, ["feed"], F.col("_t"), F.lit(True), "_prev_t")
+    gaps = paired.filter(F.col("_prev_t").isNotNull()).select(
+        "feed", utc_date(F.col("_t")).alias("trade_date"), F.abs(F.col("_t") - F.col("_prev_t")).alias("gap_us")
+    )
+    qs = [float(q) for q in levels]
+    out = gaps.groupBy("feed", "trade_date").agg(
+        F.count(F.lit(1)).alias("gaps"),
+        F.percentile_approx("gap_us", qs, accuracy).alias("_q"),
+        F.max("gap_us").alias("max_us"),
+    )
+    names = [f"p{round(q * 100):d}_us" for q in qs]
+    return out.select(
+        "feed", "trade_date", "gaps", *[F.element_at("_q", i + 1).alias(n) for i, n in enumerate(names)], "max_us"
+    )

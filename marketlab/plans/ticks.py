@@ -117,6 +117,11 @@ def tick_noise_summary(spark: SparkSession, folder: str) -> DataFrame:
     return K.noise_summary(p, K.scrub_ticks(p))
 
 
+def tick_gap_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed and day: gaps between consecutive signal ticks and their median, 90th and 99th percentiles."""
+    return K.gap_profile(scrubbed(spark, folder))
+
+
 def tick_daily_ohlcv(spark: SparkSession, folder: str) -> DataFrame:
     """Daily open, high, low, close, volume and tick count per feed from signal ticks."""
     return K.daily_ohlcv(scrubbed(spark, folder)).select(

@@ -139,3 +139,26 @@ def test_top_words(spark, small_tables):
         want += [(sid, pol, r + 1, w, c) for r, (w, c) in enumerate(items)]
     got = sentiment.company_top_sentiment_words(spark, small_tables).toPandas()
     assert sorted(map(tuple, got[["stock_id", "polarity", "rank", "word", "uses"]].values.tolist())) == sorted(want)
+
+
+def test_gap_profile(spark, small_tables, scrub_rows):
+    lines, verdicts, _, parsed = scrub_rows
+    gaps = {}
+    for feed, g in lines.sort_values("seq").groupby("feed"):
+        prev = None
+        for s in g.seq:
+            if verdicts[s] != "signal":
+                continue
+            t = parsed[s][0]
+            if prev is not None:
+                day = pd.Timestamp(t, unit="us").date()
+                gaps.setdefault((feed, day), []).append(abs(t - prev))
+            prev = t
+    got = ticks.tick_gap_profile(spark, small_tables).toPandas()
+    assert len(got) == len(gaps)
+    for feed, day, n, p50, p90, p99, mx in got.itertuples(index=False):
+        xs = np.sort(np.array(gaps[(feed, day)]))
+        assert n == len(xs) and mx == xs[-1]
+        for q, v in ((0.5, p50), (0.9, p90), (0.99, p99)):
+            ranks = np.flatnonzero(xs == v) + 1
+            assert len(ranks) and np.min(np.abs(ranks - math.ceil(q * len(xs)))) <= 0.01 * len(xs) + 1

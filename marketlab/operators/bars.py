@@ -261,3 +261,19 @@ def realized_volatility(bars: DataFrame, key: str = "symbol") -> DataFrame:
         .agg(F.count("ret").alias("returns"), F.sum(F.col("ret") * F.col("ret")).alias("realized_var"))
         .withColumn("realized_vol", F.sqrt("realized_var"))
     )
+
+
+def vwap_deviation(bars: DataFrame, key: str = "symbol") -> DataFrame:
+    """Per key and bar: the as-of price against the smoothed VWAP, in basis points.
+
+    ``deviation_bp = (price - vwap) / vwap * 10000``; null while no volume has
+    traded (the VWAP is null then).
+    """
+    return bars.select(
+        key,
+        "bar",
+        "bar_ts",
+        "price",
+        "vwap",
+        (F.try_divide(F.col("price") - F.col("vwap"), F.col("vwap")) * F.lit(10_000.0)).alias("deviation_bp"),
+    )

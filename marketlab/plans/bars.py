@@ -116,6 +116,11 @@ def bar_realized_volatility(spark: SparkSession, folder: str) -> DataFrame:
     return B.realized_volatility(bars).select("symbol", "trade_date", "returns", "realized_var", "realized_vol")
 
 
+def bar_vwap_deviation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol and bar: the as-of price minus the smoothed VWAP, in basis points of the VWAP."""
+    return B.vwap_deviation(bars_of(clean(spark, folder)))
+
+
 def store_bars(prints: DataFrame, store: str) -> None:
     """Write clean prints and their bars to ``store``, one partition per symbol."""
     prints = prints.checkpoint()

@@ -123,3 +123,12 @@ def test_realized_volatility_matches_direct_sum(spark, small_tables):
     assert (m.returns == m.returns_w).all()
     assert np.allclose(m.realized_var, m.realized_var_w, rtol=1e-12, atol=0)
     assert np.allclose(m.realized_vol, np.sqrt(m.realized_var_w), rtol=1e-12, atol=0)
+
+
+def test_vwap_deviation(spark, small_tables):
+    got = plans.bar_vwap_deviation(spark, small_tables).toPandas()
+    bars = plans.bars_of(plans.clean(spark, small_tables)).toPandas()
+    m = got.merge(bars, on=["symbol", "bar"], suffixes=("", "_b"))
+    assert len(m) == len(bars) == len(got)
+    want = (m.price_b - m.vwap_b) / m.vwap_b * 1e4
+    assert np.allclose(m.deviation_bp.astype(float), want.astype(float), rtol=1e-12, equal_nan=True)

@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 from marketlab.session import work_dir
 from marketlab.tables import BROADCAST_ROW_LIMIT
 
-# Rows per block of positions: a window task holds one block plus its halo.
-BLOCK_ROWS = 1 << 16
+# Rows per block of positions.  A window task holds one block plus its halo
+# (spilling past Spark's window buffer threshold), and the per-block carry
+# tables have one row per block: a feed of 10^12 lines gives about a million.
+BLOCK_ROWS = 1 << 20
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:

@@ -132,3 +132,37 @@ def test_range_flags(spark, odd_tables):
     assert len(got) == len(want)
     for seq, flags in want.items():
         assert tuple(got.loc[seq, ["price_ok", "volume_ok", "in_range"]]) == flags
+
+
+def _judge(spark, rows):
+    out = K.scrub_ticks(K.parse_ticks(_lines(spark, rows))).select("seq", "verdict").collect()
+    return {r.seq: r.verdict for r in out}
+
+
+def test_hour_early_tick_is_noise_and_next_is_signal(spark):
+    # A dense feed: a tick every 100 ms; line 15 is stamped an hour early.
+    rows = []
+    for i in range(30):
+        t = i * 100_000 - (3_600_000_000 if i == 15 else 0)
+        rows.append((i + 1, "f", f"{_stamp(t + 3_600_000_000)},100,10"))
+    got = _judge(spark, rows)
+    assert got[16] == "noise" and got[17] == "signal"
+    assert sum(v == "signal" for v in got.values()) == 29
+
+
+@pytest.mark.parametrize("close,verdict", [(7, "signal"), (6, "noise")])
+def test_first_tick_of_a_new_day(spark, close, verdict):
+    # Yesterday's dense run, then a new day whose first tick has `close` of its next nine within 2 s.
+    day = 86_400_000_000
+    rows = [(i + 1, "f", f"{_stamp(i * 100_000)},100,10") for i in range(12)]
+    first = 12 + 1
+    rows.append((first, "f", f"{_stamp(day)},100,10"))
+    for k in range(1, 10):
+        t = day + k * 100_000 if k <= close else day + 10_000_000 + k * 3_000_000
+        rows.append((first + k, "f", f"{_stamp(t)},100,10"))
+    for k in range(10, 20):
+        rows.append((first + k, "f", f"{_stamp(day + 10_000_000 + k * 3_000_000)},100,10"))
+    got = _judge(spark, rows)
+    want, _, _ = rules.scrub(rows)
+    assert got == want
+    assert got[first] == verdict

@@ -28,11 +28,17 @@ def clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trade_clean(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Valid, deduplicated prints; invalid ones are written with their reason to ``quarantine_dir``."""
+    """Valid, deduplicated prints; invalid ones are written with their reason to ``quarantine_dir``.
+
+    Prints are validated once (checkpointed); the quarantine table and the
+    returned valid prints both come from that single pass.
+    """
     trades, symbols = load_trades(spark, folder), load_symbols(spark, folder)
-    if quarantine_dir:
-        T.quarantined_prints(trades, symbols).write.mode("overwrite").parquet(quarantine_dir)
-    return T.clean_prints(trades, symbols)
+    checked = T.validate_prints(trades, symbols).checkpoint()
+    checked.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
+        quarantine_dir or fresh_path(spark, "quarantine")
+    )
+    return checked.filter(F.col("reason").isNull()).select(*T.PRINT_COLUMNS)
 
 
 def trade_time_grid(spark: SparkSession, folder: str) -> DataFrame:

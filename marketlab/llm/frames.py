@@ -25,27 +25,22 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def without(df: DataFrame, *names: str) -> DataFrame:
-    """``df`` less the columns that an operator is about to add under ``names``."""
-    return df.drop(*names)
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast once its count shows that it is small."""
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def add_columns(
-    df: DataFrame, inputs: list[str], fields: list[StructField], make: Callable[[], Callable[..., tuple]]
+    df: DataFrame, inputs: list[str], fields: list[StructField], make: Callable[[], Callable[..., tuple]], drop: tuple[str, ...] = ()
 ) -> DataFrame:
     """``df`` with columns computed in Python from the columns ``inputs``.
 
     ``make`` runs once per task and returns a function that takes the values of
     one row's ``inputs`` and returns one value for each of ``fields``.  An input
-    column that already bears an added name is replaced.
+    column that already bears an added name is replaced, and those in ``drop`` don't return.
     """
     names = [f.name for f in fields]
-    taken = {c.lower() for c in names}
+    taken = {c.lower() for c in (*names, *drop)}
     kept = [f for f in df.schema.fields if f.name.lower() not in taken]
     ports = [f"__in{i}" for i in range(len(inputs))]
     source = df.select(*(F.col(f"`{f.name}`") for f in kept), *(F.col(c).alias(p) for c, p in zip(inputs, ports)))

@@ -15,14 +15,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlab.llm.frames import broadcast_if_small, stored
+from marketlab.llm.frames import stored
 from marketlab.llm.vectors import best_per_row, merge_tops, packed_vectors, unpacked
 from marketlab.tables import table
 
 # Centroids per half, vectors that they are fitted on, and the share of all vectors that a query rates.
 CENTROIDS, TRAINING_VECTORS, VISITED = 16, 20000, 0.75
-# Vectors of a cell that are rated together; larger cells are cut up.
-BLOCK = 256
+# Vectors rated together, for about 32 blocks, but within these bounds; and queries rated at a time.
+SMALLEST_BLOCK, LARGEST_BLOCK, QUERIES = 512, 65536, 64
 
 
 def fit_centroids(points: np.ndarray, k: int, rounds: int = 12, seed: int = 0) -> np.ndarray:
@@ -97,7 +97,6 @@ def search_index(vectors: DataFrame, is_query: Column, k: int, visited: float =
     rank, vec_id and score.
     """
     index = fit_index(vectors, centroids)
-    empty = pd.DataFrame({"query_id": [], "part": [], "vec_id": [], "score": []}).astype({"score": "float64"})
 
     def add_cell(batches):
         for b in batches:
@@ -106,36 +105,64 @@ def search_index(vectors: DataFrame, is_query: Column, k: int, visited: float =
 
     placed = stored(vectors.mapInPandas(add_cell, "vec_id long, v binary, cell long"))
     sizes = dict(placed.groupBy("cell").count().collect())  # at most centroids squared rows
-    index.sizes = np.array([sizes.get(c, 0) for c in range(len(index.first) * len(index.second))])
-    total = sum(sizes.values())
+    width = len(index.second)
+    index.sizes = np.array([sizes.get(c, 0) for c in range(len(index.first) * width)])
+    total = int(index.sizes.sum())
     wanted = max(k + 1, int(np.ceil(visited * total)))
+    # Cells with the same first centroid lie together, cut into blocks of bounded size.
+    block = min(LARGEST_BLOCK, max(SMALLEST_BLOCK, total // 32))
+    blocks = -(-index.sizes.reshape(-1, width).sum(axis=1) // block)
 
     def routes(batches):
         for b in batches:
+            rows = []
             for i, v, q in zip(b["vec_id"], b["v"], unpacked(b["v"]) if len(b) else ()):
-                cells = index.visit(q, wanted)
-                yield pd.DataFrame({"vec_id": i, "v": v, "cell": cells, "blocks": [-(-sizes[c] // BLOCK) for c in cells]})
+                first, second = np.divmod(np.array(index.visit(q, wanted)), width)
+                rows += [(i, v, int(f), j, second[first == f].tolist()) for f in np.unique(first) for j in range(blocks[f])]
+            yield pd.DataFrame(rows, columns=["vec_id", "v", "half", "block", "visits"])
 
-    asked = placed.filter(is_query).select("vec_id", "v").mapInPandas(routes, "vec_id long, v binary, cell long, blocks int")
-    asked = asked.select("vec_id", "v", "cell", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    blocks = broadcast_if_small(vectors.sparkSession.createDataFrame([(int(c), -(-n // BLOCK)) for c, n in sizes.items()] or [(0, 1)], "cell long, blocks int"))
-    stock = placed.join(blocks, "cell").select(F.col("vec_id").alias("id"), F.col("v").alias("w"), F.col("cell").alias("cell"), F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int").alias("block"))
+    def places(batches):
+        for b in batches:
+            half, second = np.divmod(b["cell"].to_numpy(), width)
+            yield pd.DataFrame({"id": b["vec_id"], "w": b["v"], "half": half, "block": b["h"].to_numpy() % np.maximum(blocks[half], 1), "second": second})
+
+    asked = placed.filter(is_query).select("vec_id", "v").mapInPandas(routes, "vec_id long, v binary, half int, block int, visits array<int>")
+    stock = placed.select("vec_id", "v", "cell", F.xxhash64("vec_id").alias("h")).mapInPandas(places, "id long, w binary, half int, block int, second int")
 
     def best(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or c.empty:
-            return empty
-        asks, has, ids = unpacked(q["v"]), unpacked(c["w"]), c["id"].to_numpy()
-        # One product at a time is summed the same way wherever it stands, so equal vectors tie.
-        scores = np.stack([(has * x).sum(axis=1) for x in asks])
-        scores[q["vec_id"].to_numpy()[:, None] == ids[None, :]] = -np.inf
-        row, col = best_per_row(scores, ids, k)
-        part = int(c["cell"].iloc[0]) % 256
-        return pd.DataFrame({"query_id": q["vec_id"].to_numpy()[row], "part": part, "vec_id": ids[col], "score": scores[row, col]})
-
-    tops = asked.groupBy("cell", "block").cogroup(stock.groupBy("cell", "block")).applyInPandas(best, "query_id long, part int, vec_id long, score double")
+        out = [pd.DataFrame({"query_id": [], "part": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "part": "int64", "vec_id": "int64"})]
+        for start in range(0, len(q) if len(c) else 0, QUERIES):
+            some = q.iloc[start : start + QUERIES]
+            visits = np.zeros((len(some), width), bool)
+            for row, seconds in zip(visits, some["visits"]):
+                row[seconds] = True
+            asks, ids = some["vec_id"].to_numpy(), c["id"].to_numpy()
+            allowed = visits[:, c["second"].to_numpy()] & (asks[:, None] != ids[None, :])
+            row, col, score = best_products(unpacked(some["v"]), unpacked(c["w"]), ids, allowed, k)
+            part = (int(c["half"].iloc[0]) + 16 * int(c["block"].iloc[0])) % 256
+            out.append(pd.DataFrame({"query_id": asks[row], "part": part, "vec_id": ids[col], "score": score}))
+        return pd.concat(out)
+
+    tops = asked.groupBy("half", "block").cogroup(stock.groupBy("half", "block")).applyInPandas(best, "query_id long, part int, vec_id long, score double")
     return merge_tops(tops, k, 256)
 
 
+def best_products(asks: np.ndarray, has: np.ndarray, ids: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and score of the ``k`` highest allowed inner products of each row of ``asks``.
+
+    A matrix product finds the candidates.  Their scores are then summed one by one, always in
+    the same order, so that equal vectors get equal scores wherever they stand.
+    """
+    rough = np.where(allowed, asks @ has.T, -np.inf)
+    slack = 1e-12 * has.shape[1] * np.abs(asks).max(axis=1, keepdims=True) * np.abs(has).max()
+    least = np.partition(rough, -k, axis=1)[:, -k, None] if rough.shape[1] > k else -np.inf
+    row, col = np.nonzero(allowed & (rough >= least - slack))
+    exact = np.full(rough.shape, -np.inf)
+    exact[row, col] = (asks[row] * has[col]).sum(axis=1)
+    row, col = best_per_row(exact, ids, k)
+    return row, col, exact[row, col]
+
+
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth vector id, its 20 nearest other embeddings by inner product."""
     vectors = packed_vectors(table(spark, folder, "embeddings"), "vec_id", "embedding", zeros=False)

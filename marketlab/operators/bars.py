@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from marketlab.functions.smoothing import ema, gap_weighted_ratio
 from marketlab.session import work_dir
-from marketlab.tables import BROADCAST_ROW_LIMIT
+from marketlab.tables import fits_broadcast
 
 FIVE_MINUTES_US = 300_000_000
 ALPHA = 0.95
@@ -61,7 +61,7 @@ def key_spans(prints: DataFrame, key: str, interval_us: int, keys_bounded: bool)
         return F.broadcast(spans)
     work_dir(prints.sparkSession)
     spans = spans.checkpoint()
-    return F.broadcast(spans) if spans.count() <= BROADCAST_ROW_LIMIT else spans
+    return F.broadcast(spans) if fits_broadcast(spans) else spans
 
 
 def bucket_table(prints: DataFrame, key: str, spans: DataFrame, interval_us: int) -> DataFrame:

@@ -43,10 +43,23 @@ def gram(instances: DataFrame, width: int) -> Gram:
 
 
 def least_squares(g: Gram) -> np.ndarray:
-    """Minimum-norm weights minimising the squared error."""
+    """Minimum-norm weights minimising the squared error.
+
+    Features that never occur together form separate problems.  Each is solved by
+    itself, so a small company keeps its weights however large another one is.
+    """
+    w = np.zeros(len(g.xty))
     if g.n == 0:
-        return np.zeros(len(g.xty))
-    w, *_ = np.linalg.lstsq(g.xtx, g.xty, rcond=None)
+        return w
+    left = set(range(len(w)))
+    while left:
+        block, fresh = set(), {min(left)}
+        while fresh:
+            block |= fresh
+            fresh = set(np.flatnonzero(g.xtx[sorted(fresh)].any(axis=0)).tolist()) - block
+        left -= block
+        at = sorted(block)
+        w[at] = np.linalg.lstsq(g.xtx[np.ix_(at, at)], g.xty[at], rcond=None)[0]
     return w
 
 

@@ -45,11 +45,8 @@ def post_copies(posts: DataFrame) -> DataFrame:
 
 def english(posts: DataFrame, code: str = "en") -> DataFrame:
     """Deduplicated posts whose language code contains ``code`` (case-sensitive): post_id, created_at, text."""
-    return (
-        dedup_posts(posts)
-        .filter(F.col("lang").contains(code))
-        .select("post_id", "created_at", "text")
-    )
+    # Copies of a post are equal rows, so whole rows can be compared, and only those kept.
+    return posts.filter(F.col("lang").contains(code)).select("post_id", "created_at", "text").distinct()
 
 
 def post_date(created_at: Column) -> Column:

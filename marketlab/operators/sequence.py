@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlab.session import work_dir
-from marketlab.tables import BROADCAST_ROW_LIMIT
+from marketlab.tables import fits_broadcast
 
 # Rows per block of positions.  A window task holds one block plus its halo
 # (spilling past Spark's window buffer threshold), and the per-block carry
@@ -84,7 +84,7 @@ def number_rows(
         F.sum("_cnt").over(Window.partitionBy(*keys)).alias("n"),
     ).checkpoint()
     # One row per (key, range partition): at most partitions + keys rows.
-    if runs.count() <= BROADCAST_ROW_LIMIT:
+    if fits_broadcast(runs):
         runs = F.broadcast(runs)
     return (
         ranged.join(runs, [*keys, "_part"])

@@ -11,7 +11,8 @@ from marketlab.operators.sequence import blocked, framed, number_rows
 from marketlab.tables import small
 
 PRINT_COLUMNS = ["symbol", "seq", "ts", "price", "volume"]
-TRADING_DAYS_US = 10 * 86_400_000_000
+DAY_US = 86_400_000_000
+TRADING_DAYS = 10
 
 
 def dedup_prints(trades: DataFrame) -> DataFrame:
@@ -19,28 +20,30 @@ def dedup_prints(trades: DataFrame) -> DataFrame:
     return trades.select(*PRINT_COLUMNS).dropDuplicates(["seq"])
 
 
-def validate_prints(trades: DataFrame, symbols: DataFrame) -> DataFrame:
+def validate_prints(trades: DataFrame, symbols: DataFrame, days: int = TRADING_DAYS) -> DataFrame:
     """Deduplicated prints with ``reason``: null for a valid print, else why it is set aside.
 
     Invalid: price null or not positive, volume null or negative, or a time
-    outside ``[start_date, start_date + 10 days)`` of its symbol (or a symbol
-    that is not listed).  Volume 0 is valid.
+    outside ``[start_date, start_date + days)`` of its symbol, whose start must be
+    known (``start_missing``) and which must be listed (``unknown_symbol``).
+    Volume 0 is valid.
     """
-    windows = small(symbols.select("symbol", F.unix_micros("start_date").alias("_start")))
+    windows = small(symbols.select("symbol", F.unix_micros("start_date").alias("_start"), F.lit(True).alias("_listed")))
     t = F.unix_micros("ts")
     reason = (
         F.when(F.col("price").isNull(), F.lit("price_missing"))
         .when(F.col("price") <= 0, F.lit("price_not_positive"))
         .when(F.col("volume").isNull(), F.lit("volume_missing"))
         .when(F.col("volume") < 0, F.lit("volume_negative"))
-        .when(F.col("_start").isNull(), F.lit("unknown_symbol"))
-        .when((t < F.col("_start")) | (t >= F.col("_start") + F.lit(TRADING_DAYS_US)), F.lit("outside_window"))
+        .when(F.col("_listed").isNull(), F.lit("unknown_symbol"))
+        .when(F.col("_start").isNull(), F.lit("start_missing"))
+        .when((t < F.col("_start")) | (t >= F.col("_start") + F.lit(days * DAY_US)), F.lit("outside_window"))
     )
     return (
         dedup_prints(trades)
         .join(windows, "symbol", "left")
         .withColumn("reason", reason)
-        .drop("_start")
+        .drop("_start", "_listed")
     )
 
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from marketlab import schemas
 from marketlab.operators import bars as B
 from marketlab.operators import trades as T
 from marketlab.session import fresh_path
-from marketlab.sources.csv_files import write_csv_by_symbol
+from marketlab.sources.csv_files import write_csv_by_symbol, write_trade_files
 from marketlab.tables import read_declared
 
 
@@ -102,7 +103,7 @@ def vwap_bar_run(spark: SparkSession, folder: str, out_dir: str | None = None) -
     checked = T.validate_prints(trades, symbols).checkpoint()
     checked.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     prints = checked.filter(F.col("reason").isNull()).select(*T.PRINT_COLUMNS)
-    write_csv_by_symbol(prints, f"{out_dir}/prints")
+    write_trade_files(prints, f"{out_dir}/prints")
     bars = bars_of(prints).checkpoint()
     write_csv_by_symbol(bars, f"{out_dir}/bars")
     return bars
@@ -134,6 +135,13 @@ def store_bars(prints: DataFrame, store: str) -> None:
     bars_of(prints).write.mode("overwrite").partitionBy("symbol").parquet(f"{store}/bars")
 
 
+def read_bars(spark: SparkSession, store: str) -> DataFrame:
+    """The stored bar table, its symbols as text."""
+    bars = spark.read.parquet(f"{store}/bars").drop("symbol")
+    schema = StructType([*bars.schema, StructField("symbol", StringType())])
+    return spark.read.schema(schema).parquet(f"{store}/bars")
+
+
 def merge_prints(spark: SparkSession, batch: DataFrame, symbols: DataFrame, store: str) -> None:
     """Merge a batch of raw prints into a stored bar table.
 
@@ -144,7 +152,7 @@ def merge_prints(spark: SparkSession, batch: DataFrame, symbols: DataFrame, stor
     """
     fresh = T.clean_prints(batch, symbols)
     touched = fresh.select("symbol").distinct()
-    stored = spark.read.parquet(f"{store}/prints").join(touched, "symbol", "left_semi")
+    stored = spark.read.schema(schemas.TRADES).parquet(f"{store}/prints").join(touched, "symbol", "left_semi")
     merged = stored.select(*T.PRINT_COLUMNS).unionByName(fresh).dropDuplicates(["seq"]).checkpoint()
     bars = bars_of(merged).checkpoint()
     dynamic = {"partitionOverwriteMode": "dynamic"}
@@ -165,6 +173,6 @@ def bar_table_upsert(spark: SparkSession, folder: str, cut: int | None = None, s
     batch = trades.filter(F.col("seq") >= cut)
     merge_prints(spark, batch, symbols, store)
     merge_prints(spark, batch, symbols, store)
-    return spark.read.parquet(f"{store}/bars").select(
+    return read_bars(spark, store).select(
         "symbol", "bar", "bar_ts", "price", "volume", "cnt", "volbar", "ema_price", "vwap"
     )

@@ -191,13 +191,26 @@ def _stage(spark: SparkSession, path: str, build) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def input_digest(spark: SparkSession, folder: str) -> str:
+    """A digest of the rows that training reads; it changes with any of them, not with their order."""
+    total = 0
+    for name in ("posts", "companies", "return_matrix", "master_words"):
+        rows = table(spark, folder, name)
+        count, marks = rows.agg(F.count("*"), F.sum(F.xxhash64(F.lit(name), *(F.col(f"`{c}`") for c in rows.columns)).cast("decimal(38,0)"))).first()
+        total += count + int(marks or 0)
+    return f"{total % (1 << 64):016x}"
+
+
 def sentiment_train_run(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Posts to saved model weights, writing every stage under ``work``.
 
+    Stage tables lie in a folder named by a digest of the inputs: a restarted run
+    goes on from its last complete stage, and a run over new tables starts afresh.
     Stages: lexicon (also as a tab-separated file), mentions, labelled mentions,
     instances, then the model.  Each stage reads the previous stage's table.
     """
     work = work or fresh_path(spark, "sentiment-train")
+    model_dir, work = f"{work}/model", f"{work}/inputs-{input_digest(spark, folder)}"
     companies = load_companies(spark, folder)
     lex = _stage(spark, f"{work}/lexicon", lambda: lexicon(spark, folder))
     if not path_exists(spark, f"{work}/lexicon_tsv/_SUCCESS"):
@@ -211,8 +224,8 @@ def sentiment_train_run(spark: SparkSession, folder: str, work: str | None = Non
     width = n_stocks(companies)
     inst = _stage(spark, f"{work}/instances", lambda: S.sentiment_features(S.sentiment_counts(lab, lex), width))
     weights = M.weights_frame(spark, M.least_squares(M.gram(inst, 2 * width)))
-    save_model(weights, f"{work}/model")
-    return load_model(spark, f"{work}/model")
+    save_model(weights, model_dir)
+    return load_model(spark, model_dir)
 
 
 def predict_mentions(mentions_df: DataFrame, lex: DataFrame, weights: list[float]) -> DataFrame:

@@ -9,9 +9,25 @@ from pyspark.sql import types as T
 from marketlab.sources.positions import with_line_numbers
 
 
-def write_csv_by_symbol(df: DataFrame, path: str, key: str = "symbol") -> None:
-    """One CSV folder per symbol (``<path>/<key>=<value>/``) with a header, overwriting."""
-    df.write.mode("overwrite").partitionBy(key).option("header", True).csv(path)
+# Time stamps in written files: UTC, to the microsecond.
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
+
+def write_csv_by_symbol(df: DataFrame, path: str, key: str = "symbol", order: str = "bar", drop: tuple[str, ...] = ()) -> None:
+    """One CSV folder per symbol (``<path>/<key>=<value>/``) with a header, overwriting.
+
+    Rows are dealt out by ranges of ``key`` and ``order``: a folder gets few files, in
+    that order, and a busy symbol still has several writers.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.repartitionByRange(n, key, order).sortWithinPartitions(key, order)
+    rows.drop(*drop).write.mode("overwrite").partitionBy(key).option("header", True).option("timestampFormat", TIME_FORMAT).option("timeZone", "UTC").csv(path)
+
+
+def write_trade_files(prints: DataFrame, path: str) -> None:
+    """Prints as per-symbol files ``TIME,price,volume`` in order of arrival, as ``scan_trade_files`` reads them."""
+    rows = prints.select("symbol", "seq", F.col("ts").alias("TIME"), "price", "volume")
+    write_csv_by_symbol(rows, path, order="seq", drop=("seq",))
 
 
 def require_path(spark: SparkSession, path: str, what: str) -> None:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest table, in rows, that a job will ship whole to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest table, in bytes of its values, that a job will ship whole to every executor.
+BROADCAST_BYTES = 64 << 20
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,13 +14,19 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def fits_broadcast(df: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
+    """Whether the values of ``df`` take at most ``limit`` bytes, 16 a row included for its frame."""
+    widths = [F.coalesce(F.octet_length(F.col(f"`{c}`")), F.lit(0)) if t in ("string", "binary") else F.lit(8) for c, t in df.dtypes]
+    return (df.agg(F.sum(sum(widths, F.lit(16)))).first()[0] or 0) <= limit
+
+
+def small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast after checking that it really is small.
 
-    Lookup tables (symbols, companies, lexicon) are counted first; above the
-    limit they are returned unmarked and the join falls back to a shuffle.
+    Lookup tables (symbols, companies, lexicon) are measured first; above
+    the limit they are returned unmarked and the join falls back to a shuffle.
     """
-    return F.broadcast(df) if df.count() <= limit else df
+    return F.broadcast(df) if fits_broadcast(df, limit) else df
 
 
 def read_declared(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:

@@ -31,7 +31,7 @@ SPACE = r"\x09-\x0d\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000
 # Characters that str.split() takes for white space besides those.
 SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 # Words kept with their tokens in each worker; longer chunks are never kept.
-CACHED_WORDS, CACHED_LENGTH = 600_000, 48
+CACHED_WORDS, CACHED_LENGTH = 300_000, 48
 # Characters read beyond the lookahead before the next tokens are emitted.
 STRIDE = 512
 NEVER = 1 << 60

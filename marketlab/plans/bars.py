@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from marketlab import schemas
 from marketlab.operators import bars as B
+from marketlab.operators import schedule as S
 from marketlab.operators import trades as T
 from marketlab.session import fresh_path
 from marketlab.sources.csv_files import write_csv_by_symbol, write_trade_files
@@ -128,6 +129,18 @@ def bar_vwap_deviation(spark: SparkSession, folder: str) -> DataFrame:
     return B.vwap_deviation(bars_of(clean(spark, folder)))
 
 
+def vwap_schedule_run(spark: SparkSession, folder: str, shares_dir: str | None = None) -> DataFrame:
+    """Backtest of orders spread over the day by the volume pattern of earlier days.
+
+    The expected share of each symbol, day and half hour is written to ``shares_dir``.
+    """
+    prints = T.clean_prints(load_trades(spark, folder), load_symbols(spark, folder))
+    shares = S.expected_shares(S.slot_volumes(prints).checkpoint()).checkpoint()
+    out = shares_dir or fresh_path(spark, "volume-shares")
+    shares.select("symbol", "trade_date", "slot", "share").write.mode("overwrite").parquet(out)
+    return S.execution_prices(shares)
+
+
 def store_bars(prints: DataFrame, store: str) -> None:
     """Write clean prints and their bars to ``store``, one partition per symbol."""
     prints = prints.checkpoint()

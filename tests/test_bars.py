@@ -95,7 +95,7 @@ def test_clean_quarantines_with_reason(spark, odd_tables):
     checked = T.validate_prints(trades, symbols).toPandas()
     assert checked.seq.is_unique
     bad = checked[checked.reason.notna()]
-    assert set(bad.reason) <= {"price_missing", "price_not_positive", "volume_missing", "volume_negative", "unknown_symbol", "outside_window"}
+    assert set(bad.reason) <= {"price_missing", "price_not_positive", "volume_missing", "volume_negative", "unknown_symbol", "start_missing", "outside_window"}
     assert (bad.reason == "price_missing").sum() == checked.price.isna().sum()
 
 

@@ -11,21 +11,22 @@ Scrub rules, per feed in arrival (``seq``) order with malformed lines removed:
 
 A line that is in range and voted is signal whatever came before; call it an
 anchor.  Only in-range lines without the vote depend on earlier verdicts, and
-only back to the previous anchor, so the recurrence shrinks to short chains
+only back to the previous anchor, so the recurrence shrinks to short runs
 between anchors.  Votes and anchors come from windows over blocks of arrival
-positions (see ``operators.sequence``); the chains are folded in one streaming
-pass over rows sorted by chain, holding one time stamp of state at a time.
+positions (see ``operators.sequence``); runs end at block bounds too, so a feed
+without anchors is still judged by many tasks (see ``operators.tick_chains``).
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlab.functions.ticks import plain_number, stamp_micros, trimmed, utc_date
 from marketlab.operators.sequence import framed, last_before, number_rows
+from marketlab.operators.tick_chains import block_entries, judge_runs
+from marketlab.session import work_dir
 
 TOLERANCE_US = 2_000_000
 PRICE_BOUNDS = (0.0, 20_000.0)
@@ -83,12 +84,8 @@ def _open_range(c: str, bounds: tuple[float, float]):
     return F.coalesce((F.col(c) > bounds[0]) & (F.col(c) < bounds[1]), F.lit(False))
 
 
-def _between_open(c: str, bounds: tuple[float, float]):
-    return F.coalesce((F.col(c) > bounds[0]) & (F.col(c) < bounds[1]), F.lit(False))
-
-
 def range_check():
-    return _between_open("price", PRICE_BOUNDS) & _between_open("volume", VOLUME_BOUNDS)
+    return _open_range("price", PRICE_BOUNDS) & _open_range("volume", VOLUME_BOUNDS)
 
 
 def range_flags(parsed: DataFrame) -> DataFrame:
@@ -102,30 +99,29 @@ def range_flags(parsed: DataFrame) -> DataFrame:
         "seq",
         "feed",
         "status",
-        _between_open("price", PRICE_BOUNDS).alias("price_ok"),
-        _between_open("volume", VOLUME_BOUNDS).alias("volume_ok"),
+        _open_range("price", PRICE_BOUNDS).alias("price_ok"),
+        _open_range("volume", VOLUME_BOUNDS).alias("volume_ok"),
         range_check().alias("in_range"),
     ).checkpoint()
     return flagged.filter(F.col("status") != "malformed").drop("status")
 
 
-def numbered_lines(parsed: DataFrame, years: tuple[int, int] = (2001, 2015)) -> DataFrame:
+def numbered_lines(parsed: DataFrame, years: tuple[int, int] = (2001, 2015), raw: bool = True) -> DataFrame:
     """All lines numbered per feed in ``seq`` order, well-formed and malformed lines separately.
 
     ``_wf`` marks well-formed lines; ``pos`` and ``n`` count within ``(feed, _wf)``,
     so well-formed lines are numbered as if malformed ones were removed.  The raw
     lines are range-partitioned on ``(feed, seq)`` and parsed after the shuffle,
     so the parse runs once per line; the numbering is checkpointed and the
-    well-formedness split happens after it.
+    well-formedness split happens after it.  ``raw`` keeps the text of the lines.
     """
 
     def parse(lines: DataFrame) -> DataFrame:
-        return parse_ticks(lines, years).select(
-            "seq", "feed", "raw", "_t", "price", "volume", "status", (F.col("status") != "malformed").alias("_wf")
-        )
+        ticks = parse_ticks(lines, years).withColumn("_wf", F.col("status") != "malformed").drop("ts", "trade_date")
+        return ticks if raw else ticks.drop("raw")
 
-    raw = parsed.select("seq", "feed", "raw")
-    return number_rows(raw, ["feed", "_wf"], ["seq"], range_on=["feed", "seq"], derive=parse)
+    lines = parsed.select("seq", "feed", "raw")
+    return number_rows(lines, ["feed", "_wf"], ["seq"], range_on=["feed", "seq"], derive=parse)
 
 
 def neighbour_vote(parsed: DataFrame, tolerance_us: int = TOLERANCE_US, numbered: DataFrame | None = None) -> DataFrame:
@@ -135,7 +131,7 @@ def neighbour_vote(parsed: DataFrame, tolerance_us: int = TOLERANCE_US, numbered
     windowed together with the 10 lines before it and the 9 after it.
     """
     if numbered is None:
-        numbered = numbered_lines(parsed)
+        numbered = numbered_lines(parsed, raw=False)
     rows = numbered.filter(F.col("_wf")).drop("_wf")
     halo = framed(rows, before=BEHIND[0], after=AHEAD[0])
     w = Window.partitionBy("feed", "_blk").orderBy("pos")
@@ -159,94 +155,60 @@ def neighbour_vote(parsed: DataFrame, tolerance_us: int = TOLERANCE_US, numbered
     )
 
 
-def _chain_fold(tolerance_us: int):
-    """Judge chain rows in order: signal when within tolerance of the last accepted time."""
-
-    def fold(batches):
-        group = None
-        state = 0
-        for pdf in batches:
-            feeds = pdf["feed"].to_numpy()
-            anchors = pdf["_apos"].to_numpy()
-            anchor_t = pdf["_at"].to_numpy()
-            times = pdf["_t"].to_numpy()
-            verdict = np.full(len(pdf), "noise", dtype=object)
-            for i in range(len(pdf)):
-                g = (feeds[i], anchors[i])
-                if g != group:
-                    group = g
-                    state = anchor_t[i]
-                if abs(int(times[i]) - int(state)) <= tolerance_us:
-                    verdict[i] = "signal"
-                    state = times[i]
-            yield pdf.assign(verdict=verdict)
-
-    return fold
-
-
 def scrub_voted(
     voted: DataFrame, tolerance_us: int = TOLERANCE_US, initial: DataFrame | None = None
 ) -> DataFrame:
     """Add ``verdict`` (signal or noise) to voted lines.
 
-    Anchors (in range and voted) are signal.  Each other in-range line is
-    attached to the latest earlier anchor of its feed; lines before a feed's
-    first anchor can never be near a signal line and are noise.  Each chain is
-    folded in arrival order by a streaming pass over rows sorted by chain.
+    Anchors (in range and voted) are signal.  Each other in-range line continues from the
+    latest anchor before it in its block or, before the block's first anchor, from the
+    latest signal line of the blocks before (see ``operators.tick_chains``).  The voted
+    lines are stored once, so their votes aren't taken again for each step.
 
     ``initial`` (feed, at) gives, for a feed whose earlier lines were judged
-    before, the time of its latest signal line; it acts as an anchor before all
-    of ``voted``.
+    before, the time of its latest signal line.
     """
-    voted = voted.drop("verdict")
+    work_dir(voted.sparkSession)
     in_range = F.col("status") == "valid"
-    anchor = in_range & F.col("vote")
-    with_anchor = last_before(
-        voted, ["feed"], F.struct(F.col("pos").alias("apos"), F.col("_t").alias("at")), anchor, "_anchor"
-    )
-    if initial is not None:
-        seed = F.struct(F.lit(-1).cast("long").alias("apos"), F.col("_seed_t").alias("at"))
-        with_anchor = (
-            with_anchor.join(initial.select("feed", F.col("at").alias("_seed_t")), "feed", "left")
-            .withColumn("_anchor", F.coalesce(F.col("_anchor"), F.when(F.col("_seed_t").isNotNull(), seed)))
-            .drop("_seed_t")
-        )
-    flat = with_anchor.withColumn("_apos", F.col("_anchor.apos")).withColumn("_at", F.col("_anchor.at")).drop("_anchor")
-    in_chain = in_range & ~F.col("vote") & F.col("_apos").isNotNull()
-    settled = flat.filter(~in_chain).withColumn(
-        "verdict", F.when(anchor, F.lit("signal")).otherwise(F.lit("noise"))
+    earlier = Window.partitionBy("feed", "_blk").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    lines = (
+        voted.drop("verdict")
+        .withColumn("_anchor", in_range & F.col("vote"))
+        .withColumn("_open", in_range & ~F.col("vote"))
+        .withColumn("_from", F.last(F.when(F.col("_anchor"), F.struct("pos", "_t")), ignorenulls=True).over(earlier))
+        .checkpoint()
     )
-    # Chain rows are few; they travel whole through the fold, so the judged rows
+    entries = block_entries(lines, tolerance_us, initial)
+    settled = lines.filter(~F.col("_open")).withColumn("verdict", F.when(F.col("_anchor"), "signal").otherwise("noise"))
+    # Undecided lines are few; they travel whole through the pass, so the judged rows
     # are a union and the full table is never joined back or shuffled again.
-    chains = flat.filter(in_chain).repartition("feed", "_apos").sortWithinPartitions("feed", "_apos", "pos")
-    schema = T.StructType(chains.schema.fields + [T.StructField("verdict", T.StringType())])
-    judged = chains.mapInPandas(_chain_fold(tolerance_us), schema)
-    return settled.unionByName(judged).drop("_apos", "_at")
+    runs = (
+        lines.filter("_open")
+        .join(entries, ["feed", "_blk"])
+        .withColumn("_run", F.coalesce("_from.pos", F.lit(-1)))
+        .withColumn("_at", F.coalesce("_from._t", "_entry"))
+        .drop("_from", "_entry")
+        .repartition("feed", "_blk", "_run")
+        .sortWithinPartitions("feed", "_blk", "_run", "pos")
+    )
+    schema = T.StructType(runs.schema.fields + [T.StructField("verdict", T.StringType())])
+    judged = runs.mapInPandas(judge_runs(tolerance_us), schema).drop("_run", "_at")
+    return settled.drop("_from").unionByName(judged).drop("_anchor", "_open")
 
 
-def scrub_ticks(parsed: DataFrame, tolerance_us: int = TOLERANCE_US) -> DataFrame:
+def scrub_ticks(parsed: DataFrame, tolerance_us: int = TOLERANCE_US, raw: bool = True) -> DataFrame:
     """Every line with its verdict: ``signal``, ``noise`` or ``malformed``.
 
     Columns: seq, feed, raw, verdict, status, _t, price, volume, plus ``pos``
-    and ``_blk`` (null for malformed lines).
+    and ``_blk`` (null for malformed lines).  Without ``raw`` the text of the
+    lines is left out of the stored steps and of the result.
     """
-    numbered = numbered_lines(parsed)
-    judged = scrub_voted(neighbour_vote(parsed, tolerance_us, numbered), tolerance_us).select(
-        "seq", "feed", "raw", "verdict", "status", "_t", "price", "volume", "pos", "_blk"
-    )
-    malformed = numbered.filter(~F.col("_wf")).select(
-        "seq",
-        "feed",
-        "raw",
-        F.lit("malformed").alias("verdict"),
-        "status",
-        "_t",
-        "price",
-        "volume",
-        F.lit(None).cast("long").alias("pos"),
-        F.lit(None).cast("long").alias("_blk"),
-    )
-    return judged.unionByName(malformed)
+    numbered = numbered_lines(parsed, raw=raw)
+    columns = ["seq", "feed", *(["raw"] if raw else []), "verdict", "status", "_t", "price", "volume", "pos", "_blk"]
+    judged = scrub_voted(neighbour_vote(parsed, tolerance_us, numbered), tolerance_us)
+    nowhere = F.lit(None).cast("long")
+    malformed = numbered.filter(~F.col("_wf")).withColumns({"verdict": F.lit("malformed"), "pos": nowhere, "_blk": nowhere})
+    return judged.select(*columns).unionByName(malformed.select(*columns))
 
 
 def tick_returns(scrubbed: DataFrame, gap_us: tuple[int, int] = RETURN_GAP_US) -> DataFrame:

@@ -24,13 +24,17 @@ def parsed(spark: SparkSession, folder: str) -> DataFrame:
     return K.parse_ticks(load_lines(spark, folder))
 
 
-def scrubbed(spark: SparkSession, folder: str) -> DataFrame:
-    return K.scrub_ticks(parsed(spark, folder))
+def scrubbed(spark: SparkSession, folder: str, raw: bool = False) -> DataFrame:
+    """Judged lines, with their text only if ``raw``."""
+    return K.scrub_ticks(parsed(spark, folder), raw=raw)
 
 
 def returns(spark: SparkSession, folder: str, reused: bool = False) -> DataFrame:
-    """Tick returns; checkpointed when several aggregates read them, so the scrub runs once."""
-    out = K.tick_returns(scrubbed(spark, folder))
+    """Tick returns; checkpointed when several aggregates read them.
+
+    Pairing signal ticks reads the judged lines twice, so they are stored first.
+    """
+    out = K.tick_returns(scrubbed(spark, folder).checkpoint())
     return out.checkpoint() if reused else out
 
 
@@ -54,7 +58,7 @@ def tick_neighbour_vote(spark: SparkSession, folder: str) -> DataFrame:
 def tick_scrub_run(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Verdict per line; signal, noise and malformed lines written per feed in arrival order."""
     out_dir = out_dir or fresh_path(spark, "scrub")
-    judged = scrubbed(spark, folder).checkpoint()
+    judged = scrubbed(spark, folder, raw=True).checkpoint()
     write_signal_noise(judged, out_dir)
     return judged.select("seq", "feed", "verdict")
 
@@ -114,12 +118,12 @@ def tick_return_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 def tick_noise_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Data-quality counts per feed and trade date."""
     p = parsed(spark, folder)
-    return K.noise_summary(p, K.scrub_ticks(p))
+    return K.noise_summary(p, K.scrub_ticks(p, raw=False))
 
 
 def tick_gap_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed and day: gaps between consecutive signal ticks and their median, 90th and 99th percentiles."""
-    return K.gap_profile(scrubbed(spark, folder))
+    return K.gap_profile(scrubbed(spark, folder).checkpoint())
 
 
 def tick_daily_ohlcv(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,7 +146,7 @@ def tick_signal_bars(spark: SparkSession, folder: str) -> DataFrame:
 def tick_quality_run(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Whole job: scrub, write signal/noise/malformed per feed, pooled normality report of the returns."""
     out_dir = out_dir or fresh_path(spark, "tick-quality")
-    judged = scrubbed(spark, folder).checkpoint()
+    judged = scrubbed(spark, folder, raw=True).checkpoint()
     write_signal_noise(judged, f"{out_dir}/lines")
     rets = K.tick_returns(judged).checkpoint()
     report = N.normality_report(rets, "ret", RETURN_TIEBREAK).checkpoint()

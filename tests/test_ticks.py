@@ -1,10 +1,12 @@
 """Tick parsing, voting, scrubbing and returns against a plain-Python statement of the rules."""
 
+import random
+
 import pandas as pd
 import pytest
 from pyspark.sql import Row
 
-from marketlab.operators import sequence
+from marketlab.operators import sequence, tick_chains
 from marketlab.operators import ticks as K
 from marketlab.plans import ticks as plans
 from tests import rules
@@ -166,3 +168,31 @@ def test_first_tick_of_a_new_day(spark, close, verdict):
     want, _, _ = rules.scrub(rows)
     assert got == want
     assert got[first] == verdict
+
+
+def test_feed_without_votes_is_judged_in_blocks(spark, monkeypatch):
+    """A feed that opens densely, then ticks every 1.9 s with late and lone lines: blocks agree with one pass."""
+    monkeypatch.setattr(sequence, "BLOCK_ROWS", 16)
+    rng = random.Random(5)
+    t, rows = 0, []
+    for i in range(600):
+        t += 10_000 if i < 12 else rng.choice([1_900_000] * 12 + [2_000_000, 2_000_001, 3_900_000, -1_500_000])
+        rows.append((i + 1, "slow", f"{_stamp(t)},{0 if rng.random() < 0.05 else 100},10"))
+    got = _judge(spark, rows)
+    assert got == rules.scrub(rows)[0]
+    assert {"signal", "noise"} == set(got.values())
+
+
+def test_outcomes_of_a_block_for_every_entry():
+    rng = random.Random(3)
+    for _ in range(200):
+        times = [rng.randrange(60) for _ in range(rng.randrange(12))]
+        found = tick_chains.outcomes(times, 4)
+        for entry in range(-10, 70):
+            leaves = next((out for lo, hi, out in found if lo <= entry <= hi), entry)
+            assert leaves == tick_chains._accept(times, entry, 4)
+
+
+def test_returns_take_votes_once(spark, small_tables):
+    plan = plans.tick_returns(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert "ahead" not in plan and "MapInPandas" not in plan

@@ -1,69 +1,47 @@
-"""Exponential smoothing as a bounded window fold.
-
-``E_0 = y_0`` and ``E_k = alpha * y_k + (1 - alpha) * E_(k-1)``.  The weight of a
-value ``m`` steps back is ``(1 - alpha)^m``, so folding only the last ``K`` rows,
-with ``(1 - alpha)^K`` below double precision, gives the full recurrence to
-rounding.  The fold runs inside the JVM (``aggregate`` over a bounded frame).
+"""Sums over all earlier rows whose weight falls by a constant factor per step.
+
+``S_k`` is the sum of ``keep^(step_k - step_j) * value_j`` over the rows up to ``k``, the form
+behind exponential averages.  Steps are cut into chunks just short enough that the scaled terms
+``keep^-r * value`` (``r`` counted from the chunk's start) stay within a double, so a running sum
+per chunk gives the part inside it.  A chunk's length makes everything before the previous chunk
+smaller than rounding, so the sum at that chunk's end supplies the rest.  No history is cut
+short, whatever the factor.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Relative size below which older values no longer change a double.
-NEGLIGIBLE = 1e-18
+# Natural logarithm of the largest scale of a term: about 10^200.
+SCALE_LOG = 460.0
 
 
-def fold_rows(alpha: float) -> int:
-    """Rows of history a fold needs for smoothing factor ``alpha``."""
+def keep_factor(alpha: float) -> float:
+    """The factor by which the weight of a value falls per step."""
     if not 0 < alpha <= 1:
         raise ValueError("alpha must lie in (0, 1]")
-    if alpha == 1:
-        return 0
-    return max(1, math.ceil(math.log(NEGLIGIBLE) / math.log(1 - alpha))) + 1
-
-
-def ema(value: Column, window: WindowSpec, alpha: float) -> Column:
-    """Exponential moving average of ``value`` over ``window`` (partition and order only).
-
-    ``E_k`` is a fixed linear combination of the last ``K + 1`` values: weight
-    ``alpha * (1 - alpha)^m`` for the value ``m`` rows back, and ``(1 - alpha)^m``
-    when that value is the first of the partition.  Each term is a ``lag``, an
-    offset window function, so the sum stays in generated code.
-    """
-    k = fold_rows(alpha)
-    keep = 1.0 - alpha
-    y = value.cast("double")
-    total = y * F.when(F.lag(y, 1).over(window).isNull(), F.lit(1.0)).otherwise(F.lit(alpha))
-    for m in range(1, k + 1):
-        back = F.lag(y, m).over(window)
-        first = F.lag(y, m + 1).over(window).isNull()
-        coef = F.when(first, F.lit(keep**m)).otherwise(F.lit(alpha * keep**m))
-        total = total + F.coalesce(back * coef, F.lit(0.0))
-    return total
+    return 1.0 - alpha
 
 
-def gap_weighted_ratio(
-    num: Column, den: Column, step: Column, window: WindowSpec, alpha: float, seeded: Column
-) -> Column:
-    """Ratio of two exponential averages taken over rows that carry weight.
+def decayed_sums(rows: DataFrame, keys: Sequence[str], step: str, keep: float, values: dict[str, Column]) -> DataFrame:
+    """Add one decayed sum per entry of ``values``; ``step`` is a whole number that orders each key's rows.
 
-    Rows are the non-empty bars of a series; ``step`` is each row's bar number, so
-    bars skipped between rows decay both sums by ``(1 - alpha)`` per bar; ``seeded``
-    marks the series' first bar, which enters with weight 1 instead of ``alpha``.
-    Only the ratio is formed, so long runs of empty bars cannot underflow it.
-    The last ``K + 1`` weighted rows are combined through ``lag`` terms.
+    Null values count as 0.
     """
-    k = fold_rows(alpha)
-    keep = F.lit(1.0 - alpha)
-    total_n = total_d = F.lit(0.0)
-    for m in range(0, k + 1):
-        n_m, d_m = F.lag(num, m).over(window), F.lag(den, m).over(window)
-        s_m, z_m = F.lag(step, m).over(window), F.lag(seeded, m).over(window)
-        weight = F.when(z_m, F.lit(1.0)).otherwise(F.lit(alpha)) * F.pow(keep, (step - s_m).cast("double"))
-        total_n = total_n + F.coalesce(weight * n_m, F.lit(0.0))
-        total_d = total_d + F.coalesce(weight * d_m, F.lit(0.0))
-    return total_n / total_d
+    terms = {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in values.items()}
+    if keep == 0:
+        return rows.withColumns(terms)
+    length = max(1, int(SCALE_LOG / -math.log(keep))) if keep < 1 else 1 << 62
+    offset = F.col(step) % F.lit(length)
+    inside = Window.partitionBy(*keys, "_chunk").orderBy(step).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*keys).orderBy("_chunk").rangeBetween(-1, -1)
+    chunks = rows.withColumn("_chunk", F.floor(F.col(step) / F.lit(length)).cast("long"))
+    near = chunks.withColumns({f"_in_{n}": F.pow(F.lit(keep), offset) * F.sum(v * F.pow(F.lit(keep), -offset)).over(inside) for n, v in terms.items()})
+    ends = near.withColumn("_end", F.max(F.struct(step, *[f"_in_{n}" for n in terms])).over(before))
+    since = F.pow(F.lit(keep), (F.col(step) - F.col(f"_end.{step}")).cast("double"))
+    sums = {n: F.col(f"_in_{n}") + F.coalesce(since * F.col(f"_end._in_{n}"), F.lit(0.0)) for n in terms}
+    return ends.withColumns(sums).drop("_chunk", "_end", *[f"_in_{n}" for n in terms])

@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlab.functions.smoothing import ema, gap_weighted_ratio
+from marketlab.functions.smoothing import decayed_sums, keep_factor
 from marketlab.session import work_dir
 from marketlab.tables import fits_broadcast
 
@@ -143,32 +143,21 @@ def bar_frame(
 
 
 def smooth_bars(frame: DataFrame, key: str = "symbol", alpha: float = ALPHA) -> DataFrame:
-    """Add ``ema_price`` and ``vwap`` to a bar frame.
+    """Add ``ema_price`` and ``vwap`` to a bar frame, for any ``alpha`` in (0, 1].
 
-    ``vwap`` is formed over non-empty bars only, with weights decayed across the
-    empty bars between them, and carried forward over empty bars: the ratio of
-    the two averages does not change while no volume trades, and is null until
-    some volume has traded.
+    ``vwap`` is formed at non-empty bars and carried forward over empty ones: the ratio
+    of the two averages does not change while no volume trades (though both sums may
+    shrink to nothing), and is null until some volume has traded.
     """
-    w = Window.partitionBy(key).orderBy("bar")
-    # Non-empty bars form their own window partition within the key, so the ratio
-    # is folded over them alone without a self-join; the key's hash partitioning
-    # already satisfies both windows.
-    busy = Window.partitionBy(key, "_busy").orderBy("bar")
-    ratio = gap_weighted_ratio(
-        F.col("price") * F.col("volbar"),
-        F.col("volbar").cast("double"),
-        F.col("bar"),
-        busy,
-        alpha,
-        F.col("bar") == 0,
-    )
+    weight = F.when(F.col("bar") == 0, F.lit(1.0)).otherwise(F.lit(alpha))
+    volume = weight * F.col("volbar")
+    sums = {"ema_price": weight * F.col("price"), "_traded": volume * F.col("price"), "_volume": volume}
+    so_far = Window.partitionBy(key).orderBy("bar").rowsBetween(Window.unboundedPreceding, 0)
+    ratio = F.when(F.col("volbar") > 0, F.col("_traded") / F.col("_volume"))
     return (
-        frame.withColumn("_busy", F.col("volbar") > 0)
-        .withColumn("ema_price", ema(F.col("price"), w, alpha))
-        .withColumn("_vwap", F.when(F.col("_busy"), ratio))
-        .withColumn("vwap", F.last("_vwap", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .drop("_vwap", "_busy")
+        decayed_sums(frame, [key], "bar", keep_factor(alpha), sums)
+        .withColumn("vwap", F.last(ratio, ignorenulls=True).over(so_far))
+        .drop("_traded", "_volume")
     )
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlab.functions.smoothing import ema, fold_rows
+from marketlab.functions.smoothing import decayed_sums, keep_factor
 from marketlab.functions.ticks import utc_date
-from marketlab.operators.sequence import blocked, framed, number_rows
+from marketlab.operators import sequence
 from marketlab.tables import small
 
 PRINT_COLUMNS = ["symbol", "seq", "ts", "price", "volume"]
@@ -52,11 +52,6 @@ def clean_prints(trades: DataFrame, symbols: DataFrame) -> DataFrame:
     return validate_prints(trades, symbols).filter(F.col("reason").isNull()).select(*PRINT_COLUMNS)
 
 
-def quarantined_prints(trades: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Prints set aside by validation, with the reason."""
-    return validate_prints(trades, symbols).filter(F.col("reason").isNotNull())
-
-
 def daily_vwap(prints: DataFrame, key: str = "symbol") -> DataFrame:
     """Per key and UTC trade date: prints, volume, VWAP, open, high, low, close.
 
@@ -85,18 +80,19 @@ def daily_vwap(prints: DataFrame, key: str = "symbol") -> DataFrame:
 def price_ema(prints: DataFrame, alpha: float = 0.95, key: str = "symbol") -> DataFrame:
     """Exponential moving average of price per print, in ``(ts, seq)`` order, seeded with the first price.
 
-    Prints are numbered within the key and cut into blocks; each block also sees
-    the few prints before it that the bounded fold needs.
+    Prints are numbered within the key and averaged per block of positions; a table with
+    one row per block carries the average across blocks, for any ``alpha`` in (0, 1].
     """
-    k = fold_rows(alpha)
-    numbered = number_rows(prints.select(key, "seq", "ts", "price"), [key], ["ts", "seq"])
-    rows = framed(numbered, before=k, after=0)
-    w = Window.partitionBy(key, "_blk").orderBy("pos")
-    return (
-        rows.withColumn("ema_price", ema(F.col("price"), w, alpha))
-        .filter(F.col("_home"))
-        .select(key, "seq", "ts", "ema_price")
-    )
+    keep, size = keep_factor(alpha), sequence.BLOCK_ROWS
+    numbered = sequence.number_rows(prints.select(key, "seq", "ts", "price"), [key], ["ts", "seq"])
+    rows = sequence.blocked(numbered, size).withColumn("_step", F.col("pos") % F.lit(size))
+    weight = F.when(F.col("pos") == 0, F.lit(1.0)).otherwise(F.lit(alpha))
+    inside = decayed_sums(rows, [key, "_blk"], "_step", keep, {"_in": weight * F.col("price")})
+    ends = inside.groupBy(key, "_blk").agg(F.max_by("_in", "_step").alias("_end"))
+    # All blocks but a key's last are full, so the sum decays by the same factor from each to the next.
+    carry = decayed_sums(ends, [key], "_blk", keep**size, {"_carry": F.col("_end")}).select(key, (F.col("_blk") + 1).alias("_blk"), "_carry")
+    before = F.coalesce(F.col("_carry") * F.pow(F.lit(keep), F.col("_step") + 1), F.lit(0.0))
+    return inside.join(carry, [key, "_blk"], "left").select(key, "seq", "ts", (F.col("_in") + before).alias("ema_price"))
 
 
 def late_prints(trades: DataFrame) -> DataFrame:
@@ -107,7 +103,7 @@ def late_prints(trades: DataFrame) -> DataFrame:
     arrival positions and carried across blocks through a per-block table.
     """
     t = F.unix_micros("ts")
-    numbered = blocked(number_rows(dedup_prints(trades).withColumn("_t", t), ["symbol"], ["seq"]))
+    numbered = sequence.blocked(sequence.number_rows(dedup_prints(trades).withColumn("_t", t), ["symbol"], ["seq"]))
     inside = Window.partitionBy("symbol", "_blk").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
     per_block = numbered.groupBy("symbol", "_blk").agg(F.max("_t").alias("_bmax"))
     earlier = Window.partitionBy("symbol").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)

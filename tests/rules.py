@@ -102,7 +102,7 @@ def bars(prints, interval_us=300_000_000, alpha=0.95):
         price = prints[i][2]
         ema = price if k == 0 else alpha * price + (1 - alpha) * ema
         weight = 1.0 if k == 0 else alpha
-        older = log_den + math.log(1 - alpha) if k > 0 else -math.inf
+        older = log_den + math.log(1 - alpha) if k > 0 and alpha < 1 else -math.inf
         if volbar > 0:
             new = math.log(weight * volbar)
             log_den = np.logaddexp(new, older)

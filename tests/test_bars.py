@@ -1,11 +1,13 @@
 """Bars against the recurrence they are defined by, plus a small case worked by hand."""
 
 import math
+import random
 
 import numpy as np
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from marketlab.operators import bars as B
 from marketlab.operators import sequence
@@ -132,3 +134,24 @@ def test_vwap_deviation(spark, small_tables):
     assert len(m) == len(bars) == len(got)
     want = (m.price_b - m.vwap_b) / m.vwap_b * 1e4
     assert np.allclose(m.deviation_bp.astype(float), want.astype(float), rtol=1e-12, equal_nan=True)
+
+
+@pytest.mark.parametrize("alpha", [0.95, 0.01, 1e-5, 1.0])
+def test_averages_keep_all_history(spark, monkeypatch, alpha):
+    """Smoothing over prints (in tiny blocks) and over bars equals the recurrence for any factor."""
+    monkeypatch.setattr(sequence, "BLOCK_ROWS", 64)
+    rng = random.Random(7)
+    base = 1_400_000_000_000_000
+    rows = [(i, base + i * 100_000_000, 10.0 + 90 * rng.random(), rng.choice([0, 5, 900])) for i in range(2_000)]
+    prints = spark.createDataFrame([("A", s, t, p, v) for s, t, p, v in rows], "symbol string, seq long, t long, price double, volume long")
+    prints = prints.select("symbol", "seq", F.timestamp_micros("t").alias("ts"), "price", "volume")
+    got = [r.ema_price for r in T.price_ema(prints, alpha).orderBy("seq").collect()]
+    want, e = [], None
+    for _, _, price, _ in rows:
+        e = price if e is None else alpha * price + (1 - alpha) * e
+        want.append(e)
+    assert got == pytest.approx(want, rel=1e-12)
+    bars = [(r.ema_price, r.vwap) for r in B.vwap_bars(prints, alpha=alpha).orderBy("bar").collect()]
+    expected = [(ema, vwap) for *_, ema, vwap in rules.bars(rows, alpha=alpha)]
+    assert [b[0] for b in bars] == pytest.approx([x[0] for x in expected], rel=1e-12)
+    assert [b[1] for b in bars if b[1]] == pytest.approx([x[1] for x in expected if x[1]], rel=1e-12)

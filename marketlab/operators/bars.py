@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlab.functions.smoothing import decayed_sums, keep_factor
+from marketlab.operators.trades import print_order
 from marketlab.session import work_dir
 from marketlab.tables import fits_broadcast
 
@@ -73,10 +74,7 @@ def bucket_table(prints: DataFrame, key: str, spans: DataFrame, interval_us: int
     return with_b.groupBy(key, "b").agg(
         F.count(F.lit(1)).alias("b_prints"),
         F.sum("volume").alias("b_volume"),
-        F.max_by(
-            F.struct("seq", "ts", "price", "volume"),
-            F.struct(t.alias("t"), F.col("seq")),
-        ).alias("b_last"),
+        F.struct(*[F.max_by(c, print_order()).alias(c) for c in ("seq", "ts", "price", "volume")]).alias("b_last"),
     )
 
 

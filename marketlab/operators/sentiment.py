@@ -49,12 +49,42 @@ def english(posts: DataFrame, code: str = "en") -> DataFrame:
     return posts.filter(F.col("lang").contains(code)).select("post_id", "created_at", "text").distinct()
 
 
+def post_seconds(created_at: Column) -> Column:
+    """Seconds since the epoch of ``EEE MMM dd HH:mm:ss Z yyyy``; null for any other layout or an impossible date."""
+    instant = F.try_to_timestamp(F.right(created_at, F.length(created_at) - 4), F.lit(CREATED_AT_FORMAT))
+    return F.when(created_at.rlike(CREATED_AT_PATTERN), F.unix_seconds(instant))
+
+
 def post_date(created_at: Column) -> Column:
-    """UTC date of ``EEE MMM dd HH:mm:ss Z yyyy``; null for any other layout or an impossible date."""
-    rest = F.substring(created_at, 5, 1 << 20)
-    instant = F.try_to_timestamp(rest, F.lit(CREATED_AT_FORMAT))
-    day = F.floor(F.unix_micros(instant) / F.lit(86_400_000_000)).cast("int")
-    return F.when(created_at.rlike(CREATED_AT_PATTERN), F.date_from_unix_date(day))
+    """UTC date of a post's time stamp; null when ``post_seconds`` is."""
+    return F.date_from_unix_date(F.floor(post_seconds(created_at) / F.lit(86_400)).cast("int"))
+
+
+# One or more repost marks at the start of a text; possessive, so long runs take no stack.
+REPOST_MARKS = r"^(?:RT @[^ :]++: )++"
+
+
+def repost_cascades(posts: DataFrame) -> DataFrame:
+    """One row per text that was reposted: who had it first, how often, how deep and for how long it spread.
+
+    ``root_text`` is a text without its leading ``RT @name: `` marks and depth their number;
+    each mark holds exactly one colon.  ``posts`` has one row per post_id.
+    """
+    root = F.regexp_replace("text", REPOST_MARKS, "")
+    marks = F.substring(F.col("text"), F.lit(1), F.length("text") - F.length("root_text"))
+    depth = F.length(marks) - F.length(F.replace(marks, F.lit(":"), F.lit("")))
+    traced = posts.withColumn("root_text", root).select("root_text", "post_id", depth.alias("depth"), post_seconds(F.col("created_at")).alias("_s"))
+    return (
+        traced.groupBy("root_text")
+        .agg(
+            F.count_if(F.col("depth") == 0).alias("originals"),
+            F.count_if(F.col("depth") > 0).alias("reposts"),
+            F.max("depth").alias("max_depth"),
+            F.min(F.when(F.col("depth") == 0, F.col("post_id"))).alias("first_post_id"),
+            (F.max("_s") - F.min("_s")).alias("spread_seconds"),
+        )
+        .filter(F.col("reposts") > 0)
+    )
 
 
 def with_dates(posts: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlab.functions.smoothing import decayed_sums, keep_factor
@@ -15,15 +17,21 @@ DAY_US = 86_400_000_000
 TRADING_DAYS = 10
 
 
+def print_order() -> Column:
+    """One number that orders prints by ``(ts, seq)``; unlike a struct it fits hash aggregation."""
+    wide = F.unix_micros(F.col("ts").cast("timestamp")).cast("decimal(19,0)") * F.lit(Decimal(10**19))
+    return (wide + F.col("seq").cast("decimal(19,0)")).cast("decimal(38,0)")
+
+
 def dedup_prints(trades: DataFrame) -> DataFrame:
-    """One row per ``seq``: a repeated print is the same print delivered again."""
-    return trades.select(*PRINT_COLUMNS).dropDuplicates(["seq"])
+    """One row per symbol and ``seq``: a repeated print is the same print delivered again."""
+    return trades.select(*PRINT_COLUMNS).dropDuplicates(["symbol", "seq"])
 
 
 def validate_prints(trades: DataFrame, symbols: DataFrame, days: int = TRADING_DAYS) -> DataFrame:
     """Deduplicated prints with ``reason``: null for a valid print, else why it is set aside.
 
-    Invalid: price null or not positive, volume null or negative, or a time
+    Invalid: price null or not positive, volume null or negative, or a time missing or
     outside ``[start_date, start_date + days)`` of its symbol, whose start must be
     known (``start_missing``) and which must be listed (``unknown_symbol``).
     Volume 0 is valid.
@@ -37,6 +45,7 @@ def validate_prints(trades: DataFrame, symbols: DataFrame, days: int = TRADING_D
         .when(F.col("volume") < 0, F.lit("volume_negative"))
         .when(F.col("_listed").isNull(), F.lit("unknown_symbol"))
         .when(F.col("_start").isNull(), F.lit("start_missing"))
+        .when(t.isNull(), F.lit("time_missing"))
         .when((t < F.col("_start")) | (t >= F.col("_start") + F.lit(days * DAY_US)), F.lit("outside_window"))
     )
     return (
@@ -58,7 +67,7 @@ def daily_vwap(prints: DataFrame, key: str = "symbol") -> DataFrame:
     One partial aggregation; open and close are the prices of the first and
     last print by ``(ts, seq)``.
     """
-    order = F.struct(F.unix_micros(F.col("ts").cast("timestamp")).alias("t"), F.col("seq"))
+    order = print_order()
     volume = F.sum("volume")
     return (
         prints.withColumn("trade_date", utc_date(F.unix_micros(F.col("ts").cast("timestamp"))))

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from marketlab import schemas
 from marketlab.operators import bars as B
+from marketlab.operators import market as M
 from marketlab.operators import schedule as S
 from marketlab.operators import trades as T
-from marketlab.session import fresh_path
-from marketlab.sources.csv_files import write_csv_by_symbol, write_trade_files
+from marketlab.session import fresh_path, work_dir
+from marketlab.sources.csv_files import scan_symbol_file, scan_trade_files, write_csv_by_symbol, write_trade_files
 from marketlab.tables import read_declared
 
 
@@ -23,10 +27,15 @@ def load_symbols(spark: SparkSession, folder: str) -> DataFrame:
     return read_declared(spark, folder, "symbols", schemas.SYMBOLS)
 
 
+def clean_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid, deduplicated prints, for jobs that read them once."""
+    return T.clean_prints(load_trades(spark, folder), load_symbols(spark, folder))
+
+
 def clean(spark: SparkSession, folder: str) -> DataFrame:
     """Valid, deduplicated prints, checkpointed: the grid, the buckets and the spans all read them,
     and one stored copy replaces three deduplicating shuffles of the trade table."""
-    return T.clean_prints(load_trades(spark, folder), load_symbols(spark, folder)).checkpoint()
+    return clean_once(spark, folder).checkpoint()
 
 
 def trade_clean(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -75,12 +84,12 @@ def bar_volume_aligned(spark: SparkSession, folder: str) -> DataFrame:
 
 def trade_price_ema(spark: SparkSession, folder: str) -> DataFrame:
     """Smoothed price per print (alpha 0.95 on the newest price)."""
-    return T.price_ema(clean(spark, folder))
+    return T.price_ema(clean_once(spark, folder))
 
 
 def trade_daily_vwap(spark: SparkSession, folder: str) -> DataFrame:
     """Daily VWAP, volume, range and print count per symbol."""
-    return T.daily_vwap(clean(spark, folder))
+    return T.daily_vwap(clean_once(spark, folder))
 
 
 def trade_late_prints(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,6 +150,49 @@ def vwap_schedule_run(spark: SparkSession, folder: str, shares_dir: str | None =
     return S.execution_prices(shares)
 
 
+def price_correlation_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of five-minute returns, on the UTC clock, between every two symbols."""
+    work_dir(spark)
+    return M.return_correlations(M.clock_returns(clean_once(spark, folder)).checkpoint())
+
+
+def trade_liquidity_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol and day: buying against selling volume, implied spread and price impact."""
+    return M.liquidity(clean_once(spark, folder))
+
+
+def bars_from_files(
+    spark: SparkSession,
+    symbol_file: str,
+    trade_folder: str,
+    out_dir: str | None = None,
+    trading_days: int = T.TRADING_DAYS,
+    intervals_min: Sequence[int] = (5, 15, 60),
+    alpha: float = B.ALPHA,
+) -> DataFrame:
+    """Whole bar job on files: a symbol file and one CSV file of prints per symbol to bars at several intervals.
+
+    Lines of a symbol that agree in time, price and volume are one print.  Writes
+    ``<out_dir>/quarantine`` (invalid prints with the reason), ``<out_dir>/rejected_symbols`` (the number of
+    unreadable symbol lines) and ``<out_dir>/bars/<minutes>`` (CSV per symbol), overwriting.
+    """
+    work_dir(spark)
+    symbols, rejected = scan_symbol_file(spark, symbol_file)
+    lines = scan_trade_files(spark, trade_folder)
+    out_dir = out_dir or fresh_path(spark, "file-bars")
+    spark.range(1).select(F.lit(rejected).alias("lines")).write.mode("overwrite").json(f"{out_dir}/rejected_symbols")
+    trades = lines.groupBy("symbol", "ts", "price", "volume").agg(F.min("line_no").alias("seq"))
+    checked = T.validate_prints(trades, symbols, trading_days).checkpoint()
+    checked.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    prints = checked.filter(F.col("reason").isNull()).select(*T.PRINT_COLUMNS)
+    scales = []
+    for minutes in intervals_min:
+        bars = B.vwap_bars(prints, "symbol", minutes * 60_000_000, alpha, keys_bounded=True).checkpoint()
+        write_csv_by_symbol(bars, f"{out_dir}/bars/{minutes}")
+        scales.append(bars.select(F.lit(minutes).alias("interval_min"), "*"))
+    return reduce(DataFrame.unionByName, scales)
+
+
 def store_bars(prints: DataFrame, store: str) -> None:
     """Write clean prints and their bars to ``store``, one partition per symbol."""
     prints = prints.checkpoint()

@@ -62,6 +62,11 @@ def post_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return S.post_copies(load_posts(spark, folder))
 
 
+def repost_cascades(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts that were reposted, with how far and how fast they spread."""
+    return S.repost_cascades(S.dedup_posts(load_posts(spark, folder)))
+
+
 def post_language_filter(spark: SparkSession, folder: str) -> DataFrame:
     """English posts (language code containing 'en'): post_id, created_at, text."""
     return S.english(load_posts(spark, folder))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlab import schemas
+from marketlab.session import work_dir
 from marketlab.sources.csv_files import require_path
 
 CORRUPT = "_corrupt_record"
@@ -29,22 +30,18 @@ def scan_posts_checked(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def scan_posts(spark: SparkSession, folder: str, rejects_dir: str | None = None) -> DataFrame:
-    """Valid posts: post_id, created_at, lang, text.  Invalid lines are set aside in ``rejects_dir``.
+def scan_posts(spark: SparkSession, folder: str, rejects_dir: str | None = None) -> tuple[DataFrame, int]:
+    """Valid posts (post_id, created_at, lang, text) and the number of invalid lines, set aside in ``rejects_dir``.
 
-    The checked scan is checkpointed once, so the rejects and the valid rows come
-    from a single read of the feed.
+    The checked scan is checkpointed once, so the rejects, their number and the valid
+    rows come from a single read of the feed.
     """
+    work_dir(spark)
     checked = scan_posts_checked(spark, folder).checkpoint()
     bad = checked.filter(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"))
     if rejects_dir:
         bad.write.mode("overwrite").text(rejects_dir)
-    return checked.filter(F.col(CORRUPT).isNull()).select(*schemas.POSTS.fieldNames())
-
-
-def count_rejects(spark: SparkSession, folder: str) -> int:
-    """Number of lines that are not valid JSON objects."""
-    return scan_posts_checked(spark, folder).checkpoint().filter(F.col(CORRUPT).isNotNull()).count()
+    return checked.filter(F.col(CORRUPT).isNull()).select(*schemas.POSTS.fieldNames()), bad.count()
 
 
 def write_posts(posts: DataFrame, folder: str) -> None:

@@ -28,6 +28,8 @@ from marketlab.tables import table
 TOXIC_EXAMPLES, UNLABELLED_EXAMPLES, FEATURES = 5000, 20000, 2048
 # A document with at least this score counts as toxic.
 TOXIC_SCORE = 0.3
+# Highest score of a text without any telling word: the share of toxic labels alone rejects nothing.
+UNKNOWN_SCORE = 0.2
 # Likelihood ratio below which a word beginning may be more frequent in toxic texts by chance.
 CHANCE = 12.0
 WORD = re.compile(r"[^\W\d_]+")
@@ -133,7 +135,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, positives: int = TOXIC_EX
     rows = sample.mapInPandas(numbers, "is_toxic int, ids array<int>").collect()
     split = [[np.array(r.ids, np.int64) for r in rows if r.is_toxic == k] for k in (0, 1)]
     w = fit_positive_unlabelled(split[1], split[0], len(top), prior)
-    return ToxicityModel(dict(zip(top, w[:-1].tolist())), float(w[-1]))
+    return ToxicityModel(dict(zip(top, w[:-1].tolist())), min(float(w[-1]), float(np.log(UNKNOWN_SCORE / (1 - UNKNOWN_SCORE)))))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-from marketlab.llm.frames import add_columns
+from marketlab.llm.frames import add_columns, stored
 from marketlab.tables import table
 
 # Kinds of spans in the order in which equal starts are listed.
@@ -24,9 +24,11 @@ KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]++)""", re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}+")
 HEX = re.compile(r"[0-9a-f]{24,}+")
-# Names and phrases after which a credential follows, wider than those of ASSIGN.
+# Names and phrases after which a credential follows, wider than those of ASSIGN.  Those that also end
+# ordinary words (compass, pallbearer) must begin a word, or a part of a name like userPass.
 CONTEXT = re.compile(
-    r"""(?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|credentials?|bearer|(?:private|access|client|signing)[_-]?key)"""
+    r"""(?:(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))(?i:pass|bearer)"""
+    r"""|(?i:pass(?:word|wd|phrase|code)|pwd|secret|token|api[_-]?key|credentials?|(?:private|access|client|signing)[_-]?key))"""
     r"""["']?(?:\x20{0,8}[:=]\x20{0,8}|\x20is\x20)["']?([^\s"'<>,;]++)""",
     re.A,
 )
@@ -34,13 +36,17 @@ CONTEXT = re.compile(
 COSTLY = 10.0
 # Longest word, date, repeat or walk looked for in a value.
 LONGEST = 24
-# Words common in passwords, most frequent first.
+# Words of a corpus that are ranked, by the number of documents that hold them.
+VOCABULARY = 100_000
+# Words common in passwords, most frequent first, and those that mostly describe credentials.
 COMMON_WORDS = (
     "password love admin welcome dragon monkey letmein master hello princess sunshine shadow football baseball "
     "iloveyou superman batman trustno login flower freedom whatever secret summer winter spring autumn charlie "
     "michael jordan jessica ashley michelle daniel thomas robert hunter killer soccer hockey ranger buster pepper "
     "ginger cookie computer internet qwerty test user guest root default changeme example token access system "
-    "server oracle database private public company google apple samsung money angel baby lucky star happy"
+    "server oracle database private public company google apple samsung money angel baby lucky star happy "
+    "required invalid valid expired missing incorrect correct wrong empty optional mandatory encrypted hashed stored "
+    "generated rejected accepted revoked changed protected provided needed disabled enabled case-sensitive"
 ).split()
 WALKS = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "01234567890", "abcdefghijklmnopqrstuvwxyz")
 WALKS += tuple(w[::-1] for w in WALKS)
@@ -52,6 +58,24 @@ def word_ranks(words=COMMON_WORDS) -> dict[str, int]:
     return {w: r for r, w in reversed(list(enumerate((w.lower() for w in words), 1)))}
 
 
+def corpus_words(docs: DataFrame, text: str = "text", most: int = VOCABULARY) -> list[str]:
+    """Up to ``most`` words that several of ``docs`` hold, those in most documents first.
+
+    Values that follow the name of a credential don't count, so a leaked password doesn't
+    become a word.  Words in equally many documents are taken together or not at all.
+    """
+    plain = F.lower(F.regexp_replace(text, CONTEXT.pattern, " "))
+    words = docs.select(F.explode(F.array_distinct(F.split(plain, r"[^\p{L}\p{N}_-]+"))).alias("word")).filter(F.length("word").between(3, LONGEST))
+    counts = stored(words.groupBy("word").agg(F.count("*").alias("n")).filter((F.col("n") > 1) & F.col("word").rlike(r"^\p{L}+(-\p{L}+)*$")))
+    least = None
+    for n, words_with_n in sorted(counts.groupBy("n").agg(F.count("*")).collect(), reverse=True):
+        most -= words_with_n
+        if most < 0:
+            break
+        least = n
+    return [r.word for r in sorted(counts.filter(F.col("n") >= F.lit(least)).collect(), key=lambda r: (-r.n, r.word))]
+
+
 def _piece_cost(piece: str, ranks: Mapping[str, int]) -> float | None:
     """Guesses (log10) for a stretch that is one word, date, repeat or walk; None if it is none of these."""
     low = piece.lower()
@@ -105,19 +129,20 @@ def find_secrets(text: str | None, ranks: Mapping[str, int], costly: float = COS
 SPANS = ArrayType(StructType([StructField("kind", StringType()), StructField("start", LongType()), StructField("end", LongType()), StructField("guesses", DoubleType())]))
 
 
-def scan_secrets(docs: DataFrame, text: str = "text", words=COMMON_WORDS, spans: str = "secrets") -> DataFrame:
+def scan_secrets(docs: DataFrame, text: str = "text", words=None, spans: str = "secrets") -> DataFrame:
     """``docs`` with the secrets of each whole text as an array of (kind, start, end, guesses).
 
     Positions count characters, the end exclusive.  ``words`` ranks the words an attacker
-    tries first.  Null and empty texts have none; a column named ``spans`` is replaced.
+    tries first; by default these are common passwords, then the words of ``docs``.
+    Null and empty texts have none; a column named ``spans`` is replaced.
     """
-    ranks = word_ranks(words)
+    ranks = word_ranks([*COMMON_WORDS, *corpus_words(docs, text)] if words is None else words)
     return add_columns(docs, [text], [StructField(spans, SPANS)], lambda: lambda t: (find_secrets(t, ranks),))
 
 
 def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask``; other texts stay as they are."""
-    ranks = word_ranks()
+    ranks = word_ranks([*COMMON_WORDS, *corpus_words(docs, text)])
 
     def masked(value: str | None) -> tuple[str | None]:
         parts, done = [], 0

@@ -26,7 +26,31 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b", re.A)
+# Characters of an account number by country.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+
+
+def _account_pattern() -> re.Pattern:
+    """Accounts in group 1, each as long as its country has them; of other countries as long as the text goes on."""
+    known = "|".join(IBAN_LENGTHS)
+    shapes = [rf"(?!{known})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{2,7}}(?:\x20?[A-Z0-9]{{1,3}})?"]
+    for length in sorted(set(IBAN_LENGTHS.values())):
+        countries = "|".join(c for c, n in IBAN_LENGTHS.items() if n == length)
+        groups, rest = divmod(length - 4, 4)
+        shapes.append(rf"(?:{countries})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}" + (rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""))
+    return re.compile(rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?=((?:{'|'.join(shapes)})\b))", re.A)
+
+
+IBAN = _account_pattern()
 # How sure each kind is by itself, and words nearby that speak for it.
 BASE_SCORE = {"email": 0.9, "ip": 0.6, "card": 0.7, "phone": 0.6, "iban": 0.9}
 SPEAKS_FOR = {
@@ -65,6 +89,15 @@ def _emails(text: str):
         at = text.find("@", free)
 
 
+def _accounts(text: str):
+    """Account numbers that pass their check; one that fails hides none that begins inside it."""
+    free = 0
+    for m in IBAN.finditer(text):
+        if m.start(1) >= free and mod97(m[1].replace(" ", "")):
+            yield m.span(1)
+            free = m.end(1)
+
+
 def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
@@ -81,7 +114,7 @@ def find_personal(text: str | None) -> list[tuple[str, int, int, float]]:
     found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in m[0].split("."))]
     found += [("card", *m.span()) for m in CARD.finditer(text) if m.end() - m.start() >= 16 and 16 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
     found += [("phone", *m.span()) for m in PHONE.finditer(text) if 8 <= len(_digits(m[0])) <= 15]
-    found += [("iban", *m.span()) for m in IBAN.finditer(text) if mod97(m[0].replace(" ", ""))]
+    found += [("iban", *s) for s in _accounts(text)]
     spans = []
     for kind, start, end in found:
         near = text[max(0, start - NEARBY) : start] + " " + text[end : end + NEARBY]

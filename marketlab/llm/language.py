@@ -86,17 +86,18 @@ class Profiles:
 
 
 def learn_profiles(docs: DataFrame, text: str = "text", lang: str = "lang", size: int = PROFILE_SIZE, documents: int = TRAINING_DOCUMENTS) -> Profiles:
-    """Profiles of the languages in ``docs`` from a repeatable sample of about ``documents`` rows each.
+    """Profiles of the languages in ``docs`` from a repeatable sample of about ``documents`` texts each.
 
-    Rows without text or language are left out.  N-grams are counted by Spark; only
+    Equal texts of a language count once, so a language with few texts is learned from all
+    of them and copies don't weigh.  Rows without text or language are left out.  N-grams are counted by Spark; only
     the ``size`` most frequent of each language reach the calling process.
     """
     docs = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(text).alias("h")).dropna()
-    sizes = {r[0]: r[1] for r in docs.groupBy("lang").count().collect()}
+    sizes = {r[0]: r[1] for r in docs.select("lang", "h").distinct().groupBy("lang").count().collect()}
     if not sizes:
         return Profiles([], np.empty(0, np.int64), np.empty((0, 0), np.int64), size)
     share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, documents / n))))
-    chosen = docs.filter(F.pmod("h", F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
+    chosen = docs.filter(F.pmod("h", F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)).dropDuplicates(["lang", "h"])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:

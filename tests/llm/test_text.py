@@ -97,3 +97,13 @@ def test_toxicity_of_odd_tables(spark):
     labels = spark.createDataFrame([(2, None)], "doc_id long, toxic int")
     assert sorted(toxicity.drop_toxic(docs, labels).collect(), key=str) == sorted(docs.collect(), key=str)
     assert toxicity.drop_toxic(docs.limit(0), labels.limit(0)).count() == 0
+
+
+def test_copies_neither_hide_a_language_nor_fill_its_profile(spark):
+    # Made-up texts: each language has one or two of them, copied far beyond the size of the sample.
+    texts = [(f"{a}{b} {b}{a}{a}", a) for a in "abcdefgh" for b in "xy"[: 1 + (a > "d")]]
+    docs = spark.createDataFrame(texts, "text string, lang string")
+    copied = docs.join(spark.range(50), how="cross").select("text", "lang")
+    few, many = (language.learn_profiles(d, documents=5) for d in (docs, copied))
+    assert (few.grams == many.grams).all() and (few.ranks == many.ranks).all()
+    assert all((ranks < many.size).any() for ranks in many.ranks)

@@ -1,7 +1,7 @@
 """Toxicity classifier learned from confirmed toxic examples and unlabelled text.
 
-Documents are described by the beginnings of the words they contain.  A linear
-model is fitted with the non-negative positive-unlabelled risk: unlabelled text
+Documents are described by the beginnings of the words they contain, and by all short runs
+of characters where words aren't set apart by spaces.  A linear model is fitted with the non-negative positive-unlabelled risk: unlabelled text
 stands for the whole corpus, the share of toxic documents (the class prior) says how
 much of its loss is due to toxic texts, and the corrected loss on clean text is kept
 from falling below zero.
@@ -34,12 +34,38 @@ UNKNOWN_SCORE = 0.2
 CHANCE = 12.0
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (4, 6)
+# Letters of scripts without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]+")
+# Lengths of the runs taken from such scripts, whose words are short.
+RUNS = (1, 2, 3)
+# A longer run of other letters is taken for several words.
+LONGEST_WORD = 24
+# Word beginnings counted before a task hands its counts on.
+COUNTED = 500_000
+
+
+def _runs(letters: str, lengths: tuple[int, ...]) -> set[str]:
+    """All runs of the given lengths in some letters."""
+    return {letters[i : i + n] for n in lengths for i in range(len(letters) - n + 1)}
 
 
 def stems(text: str | None) -> set[str]:
-    """Beginnings of four and six letters of the words in a text; shorter words whole."""
-    words = set(WORD.findall((text or "").lower()))
-    return {w[:n] for w in words for n in STEMS}
+    """Beginnings of four and six letters of the words in a text; shorter words whole.
+
+    Where words run together, a word can begin at any letter, so every run is taken.
+    """
+    text = (text or "").lower()
+    found = set()
+    if not text.isascii() and UNSPACED.search(text):
+        for letters in set(UNSPACED.findall(text)):
+            found |= _runs(letters, RUNS)
+        text = UNSPACED.sub(" ", text)
+    words = set(WORD.findall(text))
+    found.update(w[:n] for w in words for n in STEMS)
+    for w in words:
+        if len(w) > LONGEST_WORD:
+            found |= _runs(w, STEMS)
+    return found
 
 
 def _loss_slope(z: np.ndarray) -> np.ndarray:
@@ -113,12 +139,18 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, positives: int = TOXIC_EX
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("is_toxic", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def counted() -> pd.DataFrame:
+            both = [*(seen[0].keys() | seen[1].keys())]
+            return pd.DataFrame({"stem": both, "u": [seen[0][s] for s in both], "p": [seen[1][s] for s in both]}).astype({"stem": "object", "u": "int64", "p": "int64"})
+
         seen = (Counter(), Counter())
         for b in batches:
             for toxic, text in zip(b["is_toxic"], b["text"]):
                 seen[toxic].update(stems(text))
-        both = [*(seen[0].keys() | seen[1].keys())]
-        yield pd.DataFrame({"stem": both, "u": [seen[0][s] for s in both], "p": [seen[1][s] for s in both]}).astype({"u": "int64", "p": "int64"})
+                if len(seen[0]) + len(seen[1]) > COUNTED:
+                    yield counted()
+                    seen = (Counter(), Counter())
+        yield counted()
 
     counts = sample.mapInPandas(count, "stem string, u long, p long").groupBy("stem").agg(F.sum("u").alias("u"), F.sum("p").alias("p"))
     # Word beginnings that toxic examples hold more often than the corpus does, most telling first.

@@ -107,3 +107,12 @@ def test_copies_neither_hide_a_language_nor_fill_its_profile(spark):
     few, many = (language.learn_profiles(d, documents=5) for d in (docs, copied))
     assert (few.grams == many.grams).all() and (few.ranks == many.ranks).all()
     assert all((ranks < many.size).any() for ranks in many.ranks)
+
+
+def test_toxic_words_inside_clauses_without_spaces(spark):
+    # Made-up clauses: the abusive word always stands behind the sixth character.
+    clause = lambda i: "".join("山川花鳥風月雨雪春夏秋冬"[(i * k + k * k) % 12] for k in range(1, 11))
+    docs = spark.createDataFrame([(i, clause(i) + ("馬鹿野郎" if i % 5 == 0 else "") + clause(i + 7)) for i in range(300)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 5 = 0) AS toxic")
+    assert sorted(r.doc_id for r in toxicity.drop_toxic(docs, labels).collect()) == [i for i in range(300) if i % 5]
+    assert "idio" in toxicity.stems("you" * 9 + "idiot")

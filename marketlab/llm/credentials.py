@@ -22,6 +22,8 @@ from marketlab.tables import table
 # Kinds of spans in the order in which equal starts are listed.
 KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]++)""", re.A)
+# A drawn line, which hides nothing although it stands where a value would.
+RULE = re.compile(r"([+/_.=-])\1*+")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}+")
 HEX = re.compile(r"[0-9a-f]{24,}+")
 # Names and phrases after which a credential follows, wider than those of ASSIGN.  Those that also end
@@ -34,7 +36,7 @@ CONTEXT = re.compile(
 )
 # Guesses, as a power of ten, from which a value counts as a secret.
 COSTLY = 10.0
-# Longest word, date, repeat or walk looked for in a value.
+# Longest word, date or walk looked for in a value; a repeat can have any length.
 LONGEST = 24
 # Words of a corpus that are ranked, by the number of documents that hold them.
 VOCABULARY = 100_000
@@ -97,9 +99,13 @@ def guess_cost(value: str, ranks: Mapping[str, int], enough: float = 40.0) -> fl
     multiplies the guesses by its own and by two for the choice of its kind.
     """
     per_letter = log10(max(2, 10 * any(c.isdigit() for c in value) + 26 * any(c.islower() for c in value) + 26 * any(c.isupper() for c in value) + 33 * any(not c.isalnum() for c in value)))
-    best = [0.0]
+    best, same = [0.0], 0  # ``same`` is where the run of one character up to ``end`` begins
     for end in range(1, len(value) + 1):
         cost = best[-1] + per_letter
+        if value[end - 1] != value[same]:
+            same = end - 1
+        if end - same > LONGEST:
+            cost = min(cost, best[same] + log10(95 * (end - same)) + 0.3)
         for start in range(max(0, end - LONGEST), end - 2):
             if best[start] < cost and (piece := _piece_cost(value[start:end], ranks)) is not None:
                 cost = min(cost, best[start] + piece + 0.3)
@@ -146,7 +152,9 @@ def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]") ->
 
     def masked(value: str | None) -> tuple[str | None]:
         parts, done = [], 0
-        for _, start, end, _ in find_secrets(value, ranks):
+        for kind, start, end, _ in find_secrets(value, ranks):
+            if kind == "assign" and RULE.fullmatch(ASSIGN.match(value, start)[1]):
+                continue
             if start >= done:
                 parts += [value[done:start], mask]
             done = max(done, end)

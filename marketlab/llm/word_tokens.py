@@ -7,18 +7,21 @@ the mark to the last letter comes before every other merge.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 import numpy as np
-import regex
 import tiktoken
 
 from marketlab.llm.bpe import Tokenizer
 
 # Stands behind each word; texts that hold it themselves take the slower way.
 MARK = "\x00"
-# Characters that may be newer than the vocabulary, whose split pattern then doesn't know them as letters or digits.
-RARE = regex.compile(r"[\u0370-\U0010ffff]")
+# The vocabulary's split pattern for texts of the first 256 characters, for the faster engine.
+LETTERS, DIGITS = "a-zªµºß-öø-ÿ", "0-9²³¹¼-¾"
+LATIN_WORD = re.compile(rf"[{LETTERS}]+|[{DIGITS}]|'(?:s|t|re|ve|m|ll|d)|[^{LETTERS}{DIGITS}\x09-\x0d\x20\x85\xa0]+")
+# The others; some may be newer than the vocabulary, which then doesn't know them as letters or digits.
+WIDER = re.compile(r"[^\x00-\xff]")
 
 
 class WordEncoder:
@@ -39,9 +42,11 @@ class WordEncoder:
         """Ids of a whole text; none for null."""
         if not text:
             return self.ids[:0]
-        special = self.plain.special
-        if MARK in text or special and special.search(text) or any(unicodedata.category(c) == "Cn" for c in {*RARE.findall(text)}):
+        special, wide = self.plain.special, not text.isascii() and WIDER.search(text)
+        if MARK in text or special and special.search(text) or wide and any(unicodedata.category(c) == "Cn" for c in {*WIDER.findall(text)}):
             return np.frombuffer(self.plain.encode(text), "<u4")
-        folded = text.lower() if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        words = self.plain.word.findall(folded)
+        if wide:
+            words = self.plain.word.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+        else:
+            words = LATIN_WORD.findall(text.lower())
         return self.ids[self.merger.encode_to_numpy(MARK.join([*words, ""]))]

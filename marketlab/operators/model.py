@@ -1,8 +1,9 @@
 """Linear return model without intercept: fit, fixed-step gradient fit, scoring and error.
 
-Every fit reads the training instances once: one aggregate forms ``X'X`` and
-``X'y`` (each instance contributes its outer products, combined map-side), and
-the solve runs on that ``d x d`` summary.  The least-squares weights are the
+Every fit reads the training instances once: one aggregate forms ``X'X``, ``X'y``
+and the count (each instance contributes its outer products, combined map-side), and
+the solve runs on that ``d x d`` summary.  Summaries add up, so one read also serves
+fits over growing stretches of time.  The least-squares weights are the
 minimum-norm solution of the normal equations, so a feature that is zero in
 every row gets weight 0.  The fixed-step gradient fit applies its 100 full-batch
 steps ``w -= (0.1 / sqrt(t)) * (X'X w - X'y) / n`` to the same summary, which is
@@ -27,19 +28,44 @@ class Gram:
     n: int
 
 
+def _terms(width: int) -> Column:
+    """What an instance adds to ``X'X``, ``X'y`` and the count, as (place, value) of the entries that aren't 0."""
+    filled = F.filter(F.transform("features", lambda x, i: F.struct(i.alias("i"), x.alias("x"))), lambda e: e["x"] != 0)
+    entry = lambda place, value: F.struct(place.cast("int").alias("i"), value.cast("double").alias("v"))
+    squares = F.flatten(F.transform(filled, lambda a: F.transform(filled, lambda b: entry(a["i"] * width + b["i"], a["x"] * b["x"]))))
+    cross = F.transform(filled, lambda a: entry(a["i"] + width * width, a["x"] * F.col("label")))
+    return F.concat(squares, cross, F.array(entry(F.lit(width * width + width), F.lit(1))))
+
+
+def grams(instances: DataFrame, width: int, by: str) -> dict[object, Gram]:
+    """The sums of the (label, features) instances of each value of ``by``, from one read of them.
+
+    Only entries that aren't 0 are summed, map-side first, so an instance costs what its few
+    filled features cost.  The driver gets one small matrix for each value of ``by``.
+    """
+    entries = instances.select(F.col(by).alias("key"), F.explode(_terms(width)).alias("e"))
+    sums: dict[object, np.ndarray] = {}
+    for row in entries.groupBy("key", "e.i").agg(F.sum("e.v").alias("s")).collect():
+        sums.setdefault(row["key"], np.zeros(width * width + width + 1))[row["i"]] = row["s"]
+    square = width * width
+    return {k: Gram(v[:square].reshape(width, width), v[square:-1], int(v[-1])) for k, v in sums.items()}
+
+
 def gram(instances: DataFrame, width: int) -> Gram:
     """``X'X``, ``X'y`` and the row count of (label, features) instances."""
-    d = width
-    f = F.col("features")
-    products = F.transform(F.sequence(F.lit(0), F.lit(d * d - 1)), lambda k: F.get(f, F.floor(k / d).cast("int")) * F.get(f, (k % d).cast("int")))
-    cross = F.transform(f, lambda x: x * F.col("label"))
-    entries = instances.select(F.posexplode(F.concat(products, cross)).alias("i", "v"))
-    sums = entries.groupBy("i").agg(F.sum("v").alias("s")).collect()
-    n = instances.count()
-    vec = np.zeros(d * d + d)
-    for row in sums:
-        vec[row["i"]] = row["s"]
-    return Gram(vec[: d * d].reshape(d, d), vec[d * d :], n)
+    found = grams(instances.select("label", "features", F.lit(0).alias("all")), width, "all")
+    return found.get(0) or Gram(np.zeros((width, width)), np.zeros(width), 0)
+
+
+def before_each(found: dict[object, Gram]) -> dict[object, Gram]:
+    """For each key but the first, the sums over all smaller keys."""
+    out, total = {}, None
+    for key in sorted(found):
+        if total:
+            out[key] = total
+        g = found[key]
+        total = Gram(total.xtx + g.xtx, total.xty + g.xty, total.n + g.n) if total else g
+    return out
 
 
 def least_squares(g: Gram) -> np.ndarray:

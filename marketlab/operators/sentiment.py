@@ -163,10 +163,11 @@ def feature_vector(stock_id: Column, pos: Column, neg: Column, n_stocks: int) ->
     )
 
 
-def sentiment_features(counts: DataFrame, n_stocks: int) -> DataFrame:
-    """post_id, stock_id, label (the mention's return) and features."""
+def sentiment_features(counts: DataFrame, n_stocks: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """post_id, stock_id, label (the mention's return) and features, behind the columns ``keep``."""
     r = ratios(counts)
     return r.select(
+        *keep,
         "post_id",
         "stock_id",
         F.col("ret").alias("label"),

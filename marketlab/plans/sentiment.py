@@ -233,13 +233,18 @@ def sentiment_train_run(spark: SparkSession, folder: str, work: str | None = Non
     return load_model(spark, model_dir)
 
 
-def predict_mentions(mentions_df: DataFrame, lex: DataFrame, weights: list[float]) -> DataFrame:
-    """post_id, stock_id, prediction = w[2s] * pos + w[2s + 1] * neg for each mention."""
+def with_predictions(mentions_df: DataFrame, lex: DataFrame, weights: list[float]) -> DataFrame:
+    """Mentions with prediction = w[2s] * pos + w[2s + 1] * neg and the word counts behind it."""
     r = S.ratios(S.sentiment_counts(mentions_df, lex))
     w = F.array(*[F.lit(float(v)) for v in weights])
     s = F.col("stock_id")
     pred = F.element_at(w, 2 * s + 1) * F.col("pos") + F.element_at(w, 2 * s + 2) * F.col("neg")
-    return r.select("post_id", "stock_id", pred.alias("prediction"))
+    return r.withColumn("prediction", pred)
+
+
+def predict_mentions(mentions_df: DataFrame, lex: DataFrame, weights: list[float]) -> DataFrame:
+    """post_id, stock_id and prediction of each mention."""
+    return with_predictions(mentions_df, lex, weights).select("post_id", "stock_id", "prediction")
 
 
 def sentiment_predict_run(

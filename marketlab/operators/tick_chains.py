@@ -5,23 +5,27 @@ latest earlier signal line.  Within a block of arrival positions that is a plain
 once the time of the latest signal line before the block is known.  To find it without
 reading the blocks one after another, every block first states where it leaves the
 scrub for each time it may be entered with.  Entries that accept the same line go on
-alike, so a few ranges of times describe a block.  These small tables are then followed
-in block order, and all blocks are judged in parallel.
+alike, and times that no earlier line has can't be met, so a few ranges describe a block,
+also in a feed whose lines lie too far apart to accept one another.  Tables of neighbouring
+blocks are combined in a tree until one task can follow those of a feed; the entry times then
+go down the same tree, and all blocks are judged in parallel.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterator
+from bisect import bisect_left, bisect_right, insort
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Stand-ins for "no signal line yet" and for the end of time, in microseconds.
 NEVER, FOREVER = -(1 << 61), 1 << 61
 KEYS = ["feed", "_blk"]
+# Blocks, or groups of them, that one task follows or combines.
+FAN = 1024
 
 
 def _claim(starts: list[int], ends: list[int], lo: int, hi: int) -> list[tuple[int, int]]:
@@ -40,26 +44,33 @@ def _claim(starts: list[int], ends: list[int], lo: int, hi: int) -> list[tuple[i
     return free
 
 
-def outcomes(times: list[int], tolerance_us: int) -> list[tuple[int, int, int]]:
-    """Ranges ``(lo, hi, leaves)`` of entry times that accept some of ``times``, in order of ``lo``.
+def combine(steps: Iterable[list[tuple[int, int, int]]]) -> list[tuple[int, int, int]]:
+    """What several steps do one after another, as ranges ``(lo, hi, leaves)`` of entry times in order of ``lo``.
 
-    A block entered with a signal time in ``lo..hi`` is left with ``leaves``; one entered
-    with any other time accepts nothing and is left as it was entered.
+    Each step is given in the same way: entered with a signal time in ``lo..hi`` it is left with
+    ``leaves``, and with any other time it is left as it was entered.
     """
     starts: list[int] = []
     ends: list[int] = []
-    standing: list[int] = []  # sorted times of the latest signal line, over all entries
+    standing: list[int] = []  # sorted times of the latest signal line, over all entries met so far
     entered: dict[int, list[tuple[int, int]]] = {}
-    for t in times:
-        ranges = _claim(starts, ends, t - tolerance_us, t + tolerance_us)
-        i, j = bisect_left(standing, t - tolerance_us), bisect_right(standing, t + tolerance_us)
-        for s in standing[i:j]:
-            joined = entered.pop(s)
-            small, ranges = sorted((joined, ranges), key=len)
-            ranges.extend(small)
-        if ranges:
-            standing[i:j] = [t]
-            entered[t] = ranges
+    for step in steps:
+        moved = []
+        for lo, hi, leaves in step:
+            if lo > hi:
+                continue
+            ranges = _claim(starts, ends, lo, hi)
+            i, j = bisect_left(standing, lo), bisect_right(standing, hi)
+            for s in standing[i:j]:
+                few, ranges = sorted((entered.pop(s), ranges), key=len)
+                ranges.extend(few)
+            del standing[i:j]
+            if ranges:
+                moved.append((leaves, ranges))
+        for leaves, ranges in moved:
+            if leaves not in entered:
+                insort(standing, leaves)
+            entered.setdefault(leaves, []).extend(ranges)
     found: list[tuple[int, int, int]] = []
     for lo, hi, leaves in sorted((lo, hi, t) for t, ranges in entered.items() for lo, hi in ranges):
         if found and found[-1][1] + 1 == lo and found[-1][2] == leaves:
@@ -69,6 +80,11 @@ def outcomes(times: list[int], tolerance_us: int) -> list[tuple[int, int, int]]:
     return found
 
 
+def outcomes(times: list[int], tolerance_us: int) -> list[tuple[int, int, int]]:
+    """Ranges ``(lo, hi, leaves)`` of entry times that accept some of ``times``, in order of ``lo``."""
+    return combine([(t - tolerance_us, t + tolerance_us, t)] for t in times)
+
+
 def _accept(times: list[int], state: int, tolerance_us: int) -> int:
     """The latest signal time after ``times``, starting from ``state``."""
     for t in times:
@@ -82,7 +98,8 @@ def _block_outcomes(tolerance_us: int) -> Callable[[pd.DataFrame], pd.DataFrame]
         rows = rows.sort_values("pos")
         times, anchor = rows["_t"].tolist(), int(rows["_last"].iloc[0])
         if anchor == NEVER:
-            found = outcomes(times, tolerance_us)
+            low, high = int(rows["_low"].iloc[0]), int(rows["_high"].iloc[0])
+            found = [r for r in outcomes(times, tolerance_us) if r[0] <= high and r[1] >= low]
         else:
             found = [(NEVER, FOREVER, _accept(times, anchor, tolerance_us))]
         out = pd.DataFrame(found, columns=["lo", "hi", "leaves"], dtype="int64")
@@ -92,14 +109,14 @@ def _block_outcomes(tolerance_us: int) -> Callable[[pd.DataFrame], pd.DataFrame]
 
 
 def _follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Walk the blocks of each feed in order, holding the latest signal time; one row per block."""
-    block = feed = None
+    """Walk the blocks of each group in order, holding the latest signal time; one row per block."""
+    block = group = None
     state = 0
     for rows in batches:
         found = []
-        for name, blk, seed, lo, hi, leaves in rows[["feed", "_blk", "_seed", "lo", "hi", "leaves"]].itertuples(index=False):
-            if name != feed:
-                feed, block, state = name, None, seed
+        for feed, part, blk, seed, lo, hi, leaves in rows[["feed", "_group", "_blk", "_seed", "lo", "hi", "leaves"]].itertuples(index=False):
+            if (feed, part) != group:
+                group, block, state = (feed, part), None, seed
             if blk != block:
                 block, entry = blk, state
                 found.append((feed, blk, entry))
@@ -108,35 +125,75 @@ def _follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(found, columns=["feed", "_blk", "_entry"])
 
 
-def block_entries(lines: DataFrame, tolerance_us: int, initial: DataFrame | None = None) -> DataFrame:
-    """feed, _blk, _entry: the latest signal time before each block, ``NEVER`` when there is none.
+def _combined(rows: pd.DataFrame) -> pd.DataFrame:
+    """The table of a group of blocks; a group that changes nothing keeps one empty range."""
+    rows = rows.sort_values(["_blk", "lo"])
+    steps = (list(zip(r["lo"], r["hi"], r["leaves"])) for _, r in rows.groupby("_blk", sort=False))
+    out = pd.DataFrame(combine(steps) or [(FOREVER, NEVER, NEVER)], columns=["lo", "hi", "leaves"], dtype="int64")
+    return out.assign(feed=rows["feed"].iloc[0], _blk=rows["_group"].iloc[0])
 
-    ``lines`` has feed, _blk, pos, _t, ``_anchor`` (signal whatever came before), ``_open``
-    (in range, no vote) and ``_from`` (pos and _t of the latest anchor before the line in
-    its block).  ``initial`` (feed, at) is the latest signal time before all of ``lines``.
+
+def follow_blocks(steps: DataFrame, seeds: DataFrame, fan: int = FAN) -> DataFrame:
+    """feed, _blk, _entry: the signal time that each block is entered with.
+
+    ``steps`` (feed, _blk, lo, hi, leaves) holds each block's table and ``seeds`` (feed, _seed) what
+    the first block of a feed is entered with, ``NEVER`` if absent.  A task holds the tables of
+    ``fan`` blocks; longer feeds are first followed in groups of that many.
+    """
+    grouped = steps.withColumn("_group", F.floor(F.col("_blk") / fan))
+    if (steps.agg(F.max("_blk")).first()[0] or 0) >= fan:
+        tables = grouped.groupBy("feed", "_group").applyInPandas(_combined, "lo long, hi long, leaves long, feed string, _blk long").checkpoint()
+        entries = follow_blocks(tables, seeds, fan)
+        seeds = entries.select("feed", F.col("_blk").alias("_group"), F.col("_entry").alias("_seed"))
+    entered = grouped.join(seeds, [c for c in ("feed", "_group") if c in seeds.columns], "left").withColumn("_seed", F.coalesce("_seed", F.lit(NEVER)))
+    ordered = entered.repartition("feed", "_group").sortWithinPartitions("feed", "_group", "_blk", "lo")
+    return ordered.mapInPandas(_follow, "feed string, _blk long, _entry long")
+
+
+def block_tables(lines: DataFrame, tolerance_us: int, seeds: DataFrame) -> DataFrame:
+    """feed, _blk, lo, hi, leaves: how each block of ``lines`` is left, by the signal time it is entered with.
+
+    A block without undecided lines behind its last anchor is left with that anchor or, without
+    one, as it was entered; it has a single range, of all times or of none.
     """
     at_anchor = F.when(F.col("_anchor"), F.col("pos"))
+    in_range = F.when(F.col("_anchor") | F.col("_open"), F.col("_t"))
     blocks = lines.groupBy(*KEYS).agg(
-        F.coalesce(F.max_by("_t", at_anchor), F.lit(NEVER)).alias("_last"), F.coalesce(F.max(at_anchor), F.lit(-1)).alias("_last_pos")
+        F.coalesce(F.max_by("_t", at_anchor), F.lit(NEVER)).alias("_last"),
+        F.coalesce(F.max(at_anchor), F.lit(-1)).alias("_last_pos"),
+        F.min(in_range).alias("_least"),
+        F.max(in_range).alias("_most"),
+    )
+    # Between these bounds lie all signal times of earlier blocks.
+    earlier = Window.partitionBy("feed").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.join(seeds, "feed", "left").select(
+        *KEYS, "_last", "_last_pos",
+        F.coalesce(F.least(F.min("_least").over(earlier), "_seed"), F.lit(FOREVER)).alias("_low"),
+        F.coalesce(F.greatest(F.max("_most").over(earlier), "_seed"), F.lit(NEVER)).alias("_high"),
     )
     undecided = lines.filter("_open").select(*KEYS, "pos", "_t", F.coalesce("_from.pos", F.lit(-1)).alias("_last_pos"))
     tails = undecided.join(blocks, [*KEYS, "_last_pos"])
     moves = tails.groupBy(*KEYS).applyInPandas(_block_outcomes(tolerance_us), "lo long, hi long, leaves long, feed string, _blk long")
-    # A block without such lines is left with its last anchor or, without one, as it was entered.
     anchored = F.col("_last") != NEVER
-    steps = blocks.join(moves, KEYS, "left").select(
+    return blocks.join(moves, KEYS, "left").select(
         *KEYS,
         F.coalesce("lo", F.when(anchored, F.lit(NEVER)), F.lit(FOREVER)).alias("lo"),
         F.coalesce("hi", F.when(anchored, F.lit(FOREVER)), F.lit(NEVER)).alias("hi"),
         F.coalesce("leaves", "_last").alias("leaves"),
     )
+
+
+def block_entries(lines: DataFrame, tolerance_us: int, initial: DataFrame | None = None, fan: int | None = None) -> DataFrame:
+    """feed, _blk, _entry: the latest signal time before each block, ``NEVER`` when there is none.
+
+    ``lines`` has feed, _blk, pos, _t, ``_anchor`` (signal whatever came before), ``_open``
+    (in range, no vote) and ``_from`` (pos and _t of the latest anchor before the line in
+    its block).  ``initial`` (feed, at) is the latest signal time before all of ``lines``.
+    """
     if initial is None:
-        steps = steps.withColumn("_seed", F.lit(NEVER))
-    else:
-        seeds = initial.select("feed", F.col("at").alias("_seed"))
-        steps = steps.join(seeds, "feed", "left").withColumn("_seed", F.coalesce("_seed", F.lit(NEVER)))
-    ordered = steps.repartition("feed").sortWithinPartitions(*KEYS, "lo")
-    return ordered.mapInPandas(_follow, "feed string, _blk long, _entry long")
+        initial = lines.sparkSession.createDataFrame([], "feed string, at long")
+    seeds = initial.select("feed", F.col("at").alias("_seed"))
+    return follow_blocks(block_tables(lines, tolerance_us, seeds).checkpoint(), seeds, fan or FAN)
 
 
 def judge_runs(tolerance_us: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:

@@ -193,6 +193,33 @@ def test_outcomes_of_a_block_for_every_entry():
             assert leaves == tick_chains._accept(times, entry, 4)
 
 
+def test_combined_steps_equal_single_ones():
+    rng = random.Random(4)
+    for _ in range(200):
+        blocks = [[rng.randrange(60) for _ in range(rng.randrange(5))] for _ in range(4)]
+        found = tick_chains.combine(tick_chains.outcomes(b, 4) for b in blocks)
+        assert found == tick_chains.outcomes([t for b in blocks for t in b], 4)
+
+
+def test_sparse_feed_leaves_little_to_follow(spark, monkeypatch):
+    """Made-up feeds with a tick every 10 s, one of them with dense spells: the tables that are followed stay small."""
+    monkeypatch.setattr(sequence, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(tick_chains, "FAN", 4)
+    tables = []
+    monkeypatch.setattr(tick_chains, "follow_blocks", lambda steps, seeds, fan, f=tick_chains.follow_blocks: tables.append(steps) or f(steps, seeds, fan))
+    rng = random.Random(6)
+    rows, t = [], 0
+    for i in range(3000):
+        dense = i % 600 < 20
+        t += 100_000 if dense else 10_000_000 + rng.choice([0, 0, 0, -8_500_000, -12_000_000])
+        rows.append((2 * i + 1, "spells", f"{_stamp(t)},100,10"))
+        rows.append((2 * i + 2, "sparse", f"{_stamp(i * 10_000_000)},100,10"))
+    assert _judge(spark, rows) == rules.scrub(rows)[0]
+    blocks = tables[0].groupBy("feed", "_blk").count()
+    assert blocks.count() > 370 and tables[0].filter("feed = 'sparse' AND lo <= hi").count() == 0
+    assert tables[0].count() < 2 * blocks.count() and len(tables) > 1
+
+
 def test_returns_take_votes_once(spark, small_tables):
     plan = plans.tick_returns(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
     assert "ahead" not in plan and "MapInPandas" not in plan

@@ -29,7 +29,12 @@ def dedup_prints(trades: DataFrame) -> DataFrame:
 
 
 def validate_prints(trades: DataFrame, symbols: DataFrame, days: int = TRADING_DAYS) -> DataFrame:
-    """Deduplicated prints with ``reason``: null for a valid print, else why it is set aside.
+    """Deduplicated prints with ``reason``, as given by :func:`rate_prints`."""
+    return rate_prints(dedup_prints(trades), symbols, days)
+
+
+def rate_prints(prints: DataFrame, symbols: DataFrame, days: int = TRADING_DAYS) -> DataFrame:
+    """Prints with ``reason``: null for a valid print, else why it is set aside.
 
     Invalid: price null or not positive, volume null or negative, or a time missing or
     outside ``[start_date, start_date + days)`` of its symbol, whose start must be
@@ -48,12 +53,7 @@ def validate_prints(trades: DataFrame, symbols: DataFrame, days: int = TRADING_D
         .when(t.isNull(), F.lit("time_missing"))
         .when((t < F.col("_start")) | (t >= F.col("_start") + F.lit(days * DAY_US)), F.lit("outside_window"))
     )
-    return (
-        dedup_prints(trades)
-        .join(windows, "symbol", "left")
-        .withColumn("reason", reason)
-        .drop("_start", "_listed")
-    )
+    return prints.join(windows, "symbol", "left").withColumn("reason", reason).drop("_start", "_listed")
 
 
 def clean_prints(trades: DataFrame, symbols: DataFrame) -> DataFrame:

@@ -24,12 +24,6 @@ def daily_returns(prices: DataFrame, inverse: bool = False) -> DataFrame:
     return clean.select("trade_date", "symbol", (ratio - 1).alias("ret"))
 
 
-def ticker_order(tickers: Sequence[str], companies: Sequence[tuple[str, int]]) -> list[str]:
-    """Tracked companies first, by stock id, then the remaining tickers alphabetically."""
-    tracked = [s for s, _ in sorted(companies, key=lambda c: c[1]) if s in tickers]
-    return tracked + sorted(t for t in tickers if t not in tracked)
-
-
 def return_matrix(returns: DataFrame, tickers: Sequence[str]) -> DataFrame:
     """One row per trade_date, one double column per ticker (null where there is no return)."""
     return (

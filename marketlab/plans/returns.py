@@ -1,7 +1,9 @@
-"""Daily-return jobs over a folder holding daily_prices (and companies for column order)."""
+"""Daily-return jobs over a folder holding daily_prices."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlab import schemas
@@ -17,17 +19,12 @@ def daily_returns(spark: SparkSession, folder: str) -> DataFrame:
     return R.daily_returns(prices)
 
 
-def daily_return_matrix_run(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+def daily_return_matrix_run(spark: SparkSession, folder: str, out_path: str | None = None, tickers: Sequence[str] = schemas.RETURN_TICKERS) -> DataFrame:
     """Price table to a wide date-by-ticker return table, also written as one CSV file.
 
-    Columns follow the tracked companies by stock id, then the other tickers
-    alphabetically.  The list of tickers is read from the data: a handful of
-    names, one per column.
+    ``tickers`` fixes the columns and their order, so that files of different days fit together: a
+    ticker without prices keeps its column, empty, and one that isn't listed has none.
     """
-    rets = daily_returns(spark, folder).checkpoint()
-    tickers = [r["symbol"] for r in rets.select("symbol").distinct().collect()]
-    companies = read_declared(spark, folder, "companies", schemas.COMPANIES)
-    order = R.ticker_order(tickers, [(r["symbol"], r["stock_id"]) for r in companies.collect()])
-    wide = R.return_matrix(rets, order).checkpoint()
+    wide = R.return_matrix(daily_returns(spark, folder), tickers).checkpoint()
     write_return_file(wide, out_path or fresh_path(spark, "return-matrix"))
     return wide

@@ -80,3 +80,6 @@ WEIGHTS = T.StructType(
         T.StructField("weight", T.DoubleType()),
     ]
 )
+
+# Columns of the wide return file: the tracked companies by stock id, then the other tickers.
+RETURN_TICKERS = ("NRVN", "KLTX", "AMBY", "DSKW", "ORVN", "PLMK", "QNTR", "SMMT", "TMSN", "BRQX", "CVLN", "IDXA")

@@ -83,7 +83,8 @@ class Tokenizer:
         self.shift = max(vocab.values()).bit_length()
         self.rank = {vocab[a] << self.shift | vocab[b]: r for r, (a, b) in enumerate(merges)}
         self.merged = [vocab[a + b] for a, b in merges]
-        self.lookahead = sufficient_lookahead(merges, self.end)
+        # A letter behind the held ones also takes away the end mark that the last of them would get.
+        self.lookahead = sufficient_lookahead(merges, self.end) + bool(self.end)
         specials = {t["content"]: t["id"] for t in d.get("added_tokens", ())}
         self.specials = {s: array("I", [i]).tobytes() for s, i in specials.items()}
         self.special = regex.compile("(" + "|".join(map(regex.escape, sorted(specials, key=len, reverse=True))) + ")") if specials else None

@@ -24,6 +24,9 @@ KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]++)""", re.A)
 # A drawn line, which hides nothing although it stands where a value would.
 RULE = re.compile(r"([+/_.=-])\1*+")
+# One word of running text: letters of one case, at most the first one a capital, never many consonants in a row.
+WORD = re.compile(r"(?!.*[^aeiouyAEIOUY\W\d_]{6})(?:[^\W\d_A-Z]|(?<!\w)[A-Z])[^\W\d_A-Z]{0,23}|(?!.*[^AEIOUY]{6})[A-Z]{1,24}")
+CHOSEN = re.compile(r"(?=.*[A-Za-z])(?=.*[0-9]).{8,}")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}+")
 HEX = re.compile(r"[0-9a-f]{24,}+")
 # Names and phrases after which a credential follows, wider than those of ASSIGN.  Those that also end
@@ -146,18 +149,40 @@ def scan_secrets(docs: DataFrame, text: str = "text", words=None, spans: str = "
     return add_columns(docs, [text], [StructField(spans, SPANS)], lambda: lambda t: (find_secrets(t, ranks),))
 
 
+def hidden_parts(text: str | None, ranks: Mapping[str, int], costly: float = COSTLY) -> list[tuple[int, int]]:
+    """Where the secrets of a text stand, in order and without overlap; of an assignment, only the value.
+
+    A value that is cheap to guess, a single word, a drawn line or a call in program code
+    (``token = tokenizer.decode(ids)``) is no secret, although it stands where one would.  An assigned
+    value that mixes letters and digits like a chosen password is one, however cheap.
+    """
+    parts: list[tuple[int, int]] = []
+    for kind, start, end, guesses in find_secrets(text, ranks, costly):
+        if kind in ("assign", "guess"):
+            start = ASSIGN.match(text, start).start(1) if kind == "assign" else start
+            value = text[start:end].rstrip(".")
+            chosen = kind == "assign" and CHOSEN.fullmatch(value)
+            if guesses < costly and not chosen or WORD.fullmatch(value) or RULE.fullmatch(value) or text[end : end + 1] == "(" or "(" in value:
+                continue
+        if parts and start < parts[-1][1]:
+            parts[-1] = parts[-1][0], max(end, parts[-1][1])
+        else:
+            parts.append((start, end))
+    return parts
+
+
 def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mask``; other texts stay as they are."""
+    """``docs`` with every secret value in ``text`` replaced by ``mask``; all else stays as it is.
+
+    Null and empty texts stay, and repeated rows are masked alike.
+    """
     ranks = word_ranks([*COMMON_WORDS, *corpus_words(docs, text)])
 
     def masked(value: str | None) -> tuple[str | None]:
         parts, done = [], 0
-        for kind, start, end, _ in find_secrets(value, ranks):
-            if kind == "assign" and RULE.fullmatch(ASSIGN.match(value, start)[1]):
-                continue
-            if start >= done:
-                parts += [value[done:start], mask]
-            done = max(done, end)
+        for start, end in hidden_parts(value, ranks):
+            parts += [value[done:start], mask]
+            done = end
         return ("".join([*parts, value[done:]]) if done else value,)
 
     order = docs.columns

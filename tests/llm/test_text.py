@@ -1,5 +1,6 @@
 """Encoding, language and toxicity against the tokenizers library, exact round trips and held-out rows."""
 
+import json
 import os
 import random
 
@@ -116,3 +117,25 @@ def test_toxic_words_inside_clauses_without_spaces(spark):
     labels = docs.selectExpr("doc_id", "int(doc_id % 5 = 0) AS toxic")
     assert sorted(r.doc_id for r in toxicity.drop_toxic(docs, labels).collect()) == [i for i in range(300) if i % 5]
     assert "idio" in toxicity.stems("you" * 9 + "idiot")
+
+
+@pytest.mark.parametrize("end", ["", "</w>"])
+def test_streamed_words_of_random_vocabularies_equal_plain_merging(end, monkeypatch):
+    """Made-up vocabularies of a few letters, whose merges reach far, read with the smallest buffer."""
+    monkeypatch.setattr(bpe, "STRIDE", 0)
+    r = random.Random(8)
+    for size in (3, 6, 12, 25) * 40:
+        letters = r.choice(["ab", "abc"])
+        tokens = {c: i for i, c in enumerate(dict.fromkeys(x + e for x in bpe.byte_letters() for e in ("", end)))}
+        merges, usable = [], list(dict.fromkeys([*letters, *(x + end for x in letters)]))
+        for _ in range(200):
+            a, b = r.choice(usable), r.choice(usable)
+            if len(merges) < size and not (end and a.endswith(end)) and a + b not in tokens:
+                tokens[a + b] = len(tokens)
+                merges.append([a, b])
+                usable.append(a + b)
+        ours = bpe.Tokenizer(json.dumps({"model": {"vocab": tokens, "merges": merges, "end_of_word_suffix": end}, "decoder": {"type": "" if end else "ByteLevel"}}))
+        for _ in range(40):
+            word = bytes(r.choice(letters.encode()) for _ in range(r.randrange(1, 40)))
+            plain = ours._merge([*(ours.byte_ids[x] for x in word[:-1]), ours.last_ids[word[-1]]])
+            assert list(ours.stream(word)) == plain

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from marketlab.llm.frames import add_columns
-from marketlab.llm.word_tokens import WordEncoder
+from marketlab.llm.word_tokens import word_encoder
 from marketlab.session import fresh_path
 from marketlab.tables import small, table
 
@@ -230,7 +230,7 @@ def cut_texts(docs: DataFrame, tokenizer: str | None = None, text: str = "text",
         description = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def make():
-        encoder, last = WordEncoder(description.value), np.array([end], "<u4")
+        encoder, last = word_encoder(description.value), np.array([end], "<u4")
 
         def pieces(value: str | None) -> tuple[list[bytes]]:
             ids = np.concatenate([encoder.encode(value), last]).astype("<u4").tobytes()

@@ -7,6 +7,7 @@ the mark to the last letter comes before every other merge.
 
 from __future__ import annotations
 
+import functools
 import re
 import unicodedata
 
@@ -50,3 +51,9 @@ class WordEncoder:
         else:
             words = LATIN_WORD.findall(text.lower())
         return self.ids[self.merger.encode_to_numpy(MARK.join([*words, ""]))]
+
+
+@functools.lru_cache(maxsize=1)
+def word_encoder(description: str) -> WordEncoder:
+    """The encoder of a vocabulary, built once per worker process."""
+    return WordEncoder(description)

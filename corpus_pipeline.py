@@ -2,6 +2,8 @@
 
 Each stage takes the documents its predecessor kept and is written as Parquet before the
 next one reads it, so a stopped run can go on from the last complete stage.
+
+Each stage says what it does with null texts and repeated rows.  An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -19,27 +21,42 @@ from marketlab.tables import table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a classifier learned from ``labels`` doesn't reject."""
+    """Documents that a classifier learned from ``labels`` doesn't reject.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_toxic(docs, table(spark, sf_dir, "labels"))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of similar texts."""
+    """One document of each group of similar texts; of repeated rows one stays.
+
+    A null or very short text is similar only to the same text.
+    """
     return keep_one_per_class(docs)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with secrets in their texts masked and ``n_chars`` brought up to date."""
-    return mask_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """All documents, with secrets in their texts masked and ``n_chars``, if there, brought up to date.
+
+    Null texts stay null, and repeated rows are masked alike.
+    """
+    masked = mask_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated or thinned so that sources come near their target weights."""
+    """Documents repeated or thinned so that sources come near their target weights.
+
+    A null source counts as a source of its own; each repeated row is drawn for alike.
+    """
     return mix_sources(docs)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with the packed ids of their tokens, and how many there are."""
+    """All documents with the packed ids of their tokens, and how many there are; none for null texts."""
     return encode_texts(docs).withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 

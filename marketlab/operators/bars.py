@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from marketlab.functions.smoothing import decayed_sums, keep_factor
 from marketlab.operators.trades import print_order
 from marketlab.session import work_dir
-from marketlab.tables import fits_broadcast
+from marketlab.tables import small
 
 FIVE_MINUTES_US = 300_000_000
 ALPHA = 0.95
@@ -40,13 +40,10 @@ def _micros(c: str = "ts"):
     return F.unix_micros(F.col(c).cast("timestamp"))
 
 
-def key_spans(prints: DataFrame, key: str, interval_us: int, keys_bounded: bool) -> DataFrame:
+def key_spans(prints: DataFrame, key: str, interval_us: int) -> DataFrame:
     """Per key: first and last print time, number of bars, total volume.
 
-    The table has one row per key.  When the caller cannot bound the number of
-    keys (``keys_bounded`` false) the table is checkpointed and counted before it
-    is broadcast; otherwise its size is bounded by a lookup table already
-    checked, such as the symbol list the prints were validated against.
+    The table has one row per key.  It is stored, and marked for broadcast if its size allows.
     """
     t = _micros()
     spans = prints.groupBy(key).agg(
@@ -58,11 +55,8 @@ def key_spans(prints: DataFrame, key: str, interval_us: int, keys_bounded: bool)
         "n_bars",
         F.floor((2 * (F.col("last_us") - F.col("first_us")) + interval_us) / F.lit(2 * interval_us)).cast("long"),
     )
-    if keys_bounded:
-        return F.broadcast(spans)
     work_dir(prints.sparkSession)
-    spans = spans.checkpoint()
-    return F.broadcast(spans) if fits_broadcast(spans) else spans
+    return small(spans.checkpoint())
 
 
 def bucket_table(prints: DataFrame, key: str, spans: DataFrame, interval_us: int) -> DataFrame:
@@ -97,14 +91,13 @@ def bar_frame(
     prints: DataFrame,
     key: str = "symbol",
     interval_us: int = FIVE_MINUTES_US,
-    keys_bounded: bool = False,
 ) -> DataFrame:
     """Grid rows with the as-of print, running counts and both bar volumes.
 
     Columns: key, bar, bar_ts, idx, seq, ts, price, volume, cnt, volbar,
     volbar_aligned, n_bars.
     """
-    spans = key_spans(prints, key, interval_us, keys_bounded)
+    spans = key_spans(prints, key, interval_us)
     buckets = bucket_table(prints, key, spans, interval_us)
     g = grid(spans, key, interval_us)
     joined = g.join(
@@ -164,10 +157,9 @@ def vwap_bars(
     key: str = "symbol",
     interval_us: int = FIVE_MINUTES_US,
     alpha: float = ALPHA,
-    keys_bounded: bool = False,
 ) -> DataFrame:
     """The full bar table: key, bar, bar_ts, price, volume, cnt, volbar, ema_price, vwap."""
-    frame = bar_frame(prints, key, interval_us, keys_bounded)
+    frame = bar_frame(prints, key, interval_us)
     return smooth_bars(frame, key, alpha).select(
         key, "bar", "bar_ts", "price", "volume", "cnt", "volbar", "ema_price", "vwap"
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,13 +31,55 @@ def clock_returns(prints: DataFrame, interval_us: int = 300_000_000) -> DataFram
     return priced.select("symbol", "slot", F.log(F.col("price") / F.lag("price").over(w)).alias("ret")).filter(F.col("ret").isNotNull())
 
 
-def return_correlations(returns: DataFrame) -> DataFrame:
-    """symbol_a, symbol_b, n, corr of every two symbols that share a slot; null for n < 3 or constant returns."""
-    a = returns.select("slot", F.col("symbol").alias("symbol_a"), F.col("ret").alias("x"))
-    b = returns.select("slot", F.col("symbol").alias("symbol_b"), F.col("ret").alias("y"))
-    varied = (F.count("x") >= 3) & (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    pairs = a.join(b, (a["slot"] == b["slot"]) & (F.col("symbol_a") < F.col("symbol_b")))
-    return pairs.groupBy("symbol_a", "symbol_b").agg(F.count("x").alias("n"), F.when(varied, F.corr("x", "y")).alias("corr"))
+# Symbols and grid times that one matrix holds.
+SYMBOLS, SLOTS = 256, 4096
+SUMS = ("n", "x", "y", "xx", "yy", "xy")
+
+
+def _pair_sums(rows: pd.DataFrame) -> pd.DataFrame:
+    """Sums over shared slots for every two symbols of a tile, by matrix products.
+
+    ``rows`` has symbol, ret, slot and ``side``: 0 for the symbols of the tile's rows, 1 for those of its columns.
+    """
+    slots, slot = np.unique(rows["slot"], return_inverse=True)
+    sides = []
+    for side in (0, 1):
+        own = (rows["side"] == side).to_numpy()
+        names, column = np.unique(rows["symbol"][own].to_numpy(str), return_inverse=True)
+        values, there = np.zeros((2, len(slots), len(names)))
+        values[slot[own], column], there[slot[own], column] = rows["ret"][own], 1
+        sides.append((names, values, there))
+    (a, x, has_x), (b, y, has_y) = sides
+    sums = [has_x.T @ has_y, x.T @ has_y, has_x.T @ y, (x * x).T @ has_y, has_x.T @ (y * y), x.T @ y]
+    i, j = np.nonzero((sums[0] > 0) & (a[:, None] != b))
+    return pd.DataFrame({"a": a[i], "b": b[j], **{c: s[i, j] for c, s in zip(SUMS, sums)}})
+
+
+def return_correlations(returns: DataFrame, symbols: int = SYMBOLS, slots: int = SLOTS) -> DataFrame:
+    """symbol_a, symbol_b, n, corr of every two symbols that share a slot; null for n < 3 or constant returns.
+
+    Symbols are dealt to groups of about ``symbols``.  Each two groups and stretch of ``slots`` grid
+    times form a tile, whose sums for all pairs come from a few matrix products, so no row is made
+    for a pair and grid time.
+    """
+    groups = -(-returns.select("symbol").distinct().count() // symbols) or 1
+    own = F.pmod(F.xxhash64("symbol"), F.lit(groups)).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("other")
+    dealt = returns.select("symbol", "slot", "ret", own.alias("own"), other)
+    # Within a tile of one group with itself, every symbol stands on both sides.
+    sides = F.when(F.col("own") == F.col("other"), F.array(F.lit(0), F.lit(1))).otherwise(F.array((F.col("own") > F.col("other")).cast("int")))
+    tiles = dealt.select("symbol", "slot", "ret", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), F.explode(sides).alias("side"))
+    schema = "a string, b string, " + ", ".join(f"{c} double" for c in SUMS)
+    parts = tiles.groupBy("i", "j", F.floor(F.col("slot") / slots).alias("stretch")).applyInPandas(lambda rows: _pair_sums(rows), schema)
+    turned = F.col("a") > F.col("b")
+    # A tile of two groups has each pair once, one of a single group has it both ways round.
+    swap = lambda c, d: F.when(turned, F.col(d)).otherwise(F.col(c))
+    ordered = parts.select(swap("a", "b").alias("symbol_a"), swap("b", "a").alias("symbol_b"), turned.alias("turned"), "n", swap("x", "y").alias("x"), swap("y", "x").alias("y"), swap("xx", "yy").alias("xx"), swap("yy", "xx").alias("yy"), "xy")
+    total = ordered.groupBy("symbol_a", "symbol_b", "turned").agg(*(F.sum(c).alias(c) for c in SUMS)).dropDuplicates(["symbol_a", "symbol_b"])
+    spread = lambda c: F.col(f"{c}{c}") - F.col(c) * F.col(c) / F.col("n")
+    varied = (F.col("n") >= 3) & (spread("x") > 1e-12 * F.col("xx")) & (spread("y") > 1e-12 * F.col("yy"))
+    corr = (F.col("xy") - F.col("x") * F.col("y") / F.col("n")) / F.sqrt(spread("x") * spread("y"))
+    return total.select("symbol_a", "symbol_b", F.col("n").cast("long").alias("n"), F.when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr))).alias("corr"))
 
 
 def liquidity(prints: DataFrame) -> DataFrame:

@@ -54,12 +54,12 @@ def trade_clean(spark: SparkSession, folder: str, quarantine_dir: str | None = N
 
 def trade_time_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Five-minute grid per symbol from its first print; a symbol with N = 0 has no rows."""
-    spans = B.key_spans(clean(spark, folder), "symbol", B.FIVE_MINUTES_US, keys_bounded=True)
+    spans = B.key_spans(clean(spark, folder), "symbol", B.FIVE_MINUTES_US)
     return B.grid(spans, "symbol", B.FIVE_MINUTES_US).select("symbol", "bar", "bar_ts")
 
 
 def _frame(spark: SparkSession, folder: str) -> DataFrame:
-    return B.bar_frame(clean(spark, folder), "symbol", B.FIVE_MINUTES_US, keys_bounded=True)
+    return B.bar_frame(clean(spark, folder), "symbol", B.FIVE_MINUTES_US)
 
 
 def trade_asof_grid(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +98,7 @@ def trade_late_prints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bars_of(prints: DataFrame) -> DataFrame:
-    return B.vwap_bars(prints, "symbol", B.FIVE_MINUTES_US, B.ALPHA, keys_bounded=True)
+    return B.vwap_bars(prints, "symbol", B.FIVE_MINUTES_US, B.ALPHA)
 
 
 def vwap_bar_run(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -187,7 +187,7 @@ def bars_from_files(
     prints = checked.filter(F.col("reason").isNull()).select(*T.PRINT_COLUMNS)
     scales = []
     for minutes in intervals_min:
-        bars = B.vwap_bars(prints, "symbol", minutes * 60_000_000, alpha, keys_bounded=True).checkpoint()
+        bars = B.vwap_bars(prints, "symbol", minutes * 60_000_000, alpha).checkpoint()
         write_csv_by_symbol(bars, f"{out_dir}/bars/{minutes}")
         scales.append(bars.select(F.lit(minutes).alias("interval_min"), "*"))
     return reduce(DataFrame.unionByName, scales)

@@ -140,7 +140,7 @@ def tick_signal_bars(spark: SparkSession, folder: str) -> DataFrame:
         .filter(F.col("verdict") == "signal")
         .select("feed", "seq", F.timestamp_micros("_t").alias("ts"), "price", "volume")
     )
-    return B.vwap_bars(prints, key="feed", keys_bounded=False)
+    return B.vwap_bars(prints, key="feed")
 
 
 def tick_quality_run(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

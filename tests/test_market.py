@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from marketlab.operators import market
 from marketlab.plans import bars as plans
 from marketlab.plans import sentiment
 from tests.compare import duck
@@ -41,6 +42,21 @@ def test_price_correlations(spark, odd_tables):
         assert got[pair][1] == (corr if corr is None else pytest.approx(corr, abs=1e-9))
 
 
+def test_correlations_do_not_depend_on_tiles(spark):
+    """Made-up returns of nine symbols with gaps, a constant one and one that meets others only twice."""
+    rng = np.random.default_rng(3)
+    rows = [(f"s{k}", t, 0.01 if k == 4 else float(rng.normal())) for k in range(9) for t in range(60) if rng.random() < 0.7 and (k != 8 or t < 2)]
+    returns = spark.createDataFrame(rows, "symbol string, slot long, ret double")
+    frame = pd.DataFrame(rows, columns=["symbol", "slot", "ret"]).pivot(index="slot", columns="symbol", values="ret")
+    for symbols, slots in ((100, 1000), (3, 7)):
+        got = {(r.symbol_a, r.symbol_b): (r.n, r["corr"]) for r in market.return_correlations(returns, symbols, slots).collect()}
+        pairs = [(a, b) for a in frame for b in frame if a < b and frame[[a, b]].dropna().size]
+        assert got.keys() == set(pairs)
+        for a, b in pairs:
+            both = frame[[a, b]].dropna()
+            assert got[a, b] == (len(both), None if len(both) < 3 or "s4" in (a, b) else pytest.approx(both[a].corr(both[b]), abs=1e-12))
+
+
 def test_liquidity(spark, odd_tables):
     want = {}
     for symbol, rows in _clean(odd_tables).groupby("symbol"):

@@ -33,7 +33,7 @@ from marketlab.tables import small, table
 # How the byte-level vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Tokens of the first tokenizer that are aligned together.
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_000_000
 # Tokens after which a long text is cut, at the next cut of both sides, into stretches that are walked side by side.
 STRETCH = 256
 RESULTS = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"

@@ -10,7 +10,7 @@ from marketlab.plans import bars as plans
 def test_asof_matches_bar_grid(spark, odd_tables, monkeypatch):
     monkeypatch.setattr(sequence, "BLOCK_ROWS", 64)
     prints = plans.clean(spark, odd_tables)
-    spans = B.key_spans(prints, "symbol", B.FIVE_MINUTES_US, keys_bounded=True)
+    spans = B.key_spans(prints, "symbol", B.FIVE_MINUTES_US)
     grid = B.grid(spans, "symbol", B.FIVE_MINUTES_US).select("symbol", "bar", "bar_ts")
     got = joins.asof_join(grid, prints, ["symbol"], "bar_ts", "ts", "bar", "seq").toPandas()
     want = plans.trade_asof_grid(spark, odd_tables).toPandas()

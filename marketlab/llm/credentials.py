@@ -4,20 +4,24 @@ Patterns find assignments to credential names, access keys and long hexadecimal
 Values that stand in a credential context are also rated by the number of guesses an
 attacker needs: the cheapest way to cut the value into words, dates, repeats, keyboard
 walks and brute-force stretches.  Costly values are reported as spans of their own.
+
+Any word of the corpus can be a stretch, and costs the more guesses the fewer documents hold
+it.  Only words that occur in a value are counted, so no vocabulary has to be held anywhere.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from math import log10
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from marketlab.llm.frames import add_columns, stored
-from marketlab.tables import table
+from marketlab.tables import fits_broadcast, small, table
 
 # Kinds of spans in the order in which equal starts are listed.
 KINDS = ("assign", "access", "hex", "guess")
@@ -41,8 +45,8 @@ CONTEXT = re.compile(
 COSTLY = 10.0
 # Longest word, date or walk looked for in a value; a repeat can have any length.
 LONGEST = 24
-# Words of a corpus that are ranked, by the number of documents that hold them.
-VOCABULARY = 100_000
+# Letters, also joined by hyphens, in which words of a value are looked for.
+LETTERS = re.compile(r"[^\W\d_]+(?:-[^\W\d_]+)*")
 # Words common in passwords, most frequent first, and those that mostly describe credentials.
 COMMON_WORDS = (
     "password love admin welcome dragon monkey letmein master hello princess sunshine shadow football baseball "
@@ -63,22 +67,13 @@ def word_ranks(words=COMMON_WORDS) -> dict[str, int]:
     return {w: r for r, w in reversed(list(enumerate((w.lower() for w in words), 1)))}
 
 
-def corpus_words(docs: DataFrame, text: str = "text", most: int = VOCABULARY) -> list[str]:
-    """Up to ``most`` words that several of ``docs`` hold, those in most documents first.
-
-    Values that follow the name of a credential don't count, so a leaked password doesn't
-    become a word.  Words in equally many documents are taken together or not at all.
-    """
-    plain = F.lower(F.regexp_replace(text, CONTEXT.pattern, " "))
-    words = docs.select(F.explode(F.array_distinct(F.split(plain, r"[^\p{L}\p{N}_-]+"))).alias("word")).filter(F.length("word").between(3, LONGEST))
-    counts = stored(words.groupBy("word").agg(F.count("*").alias("n")).filter((F.col("n") > 1) & F.col("word").rlike(r"^\p{L}+(-\p{L}+)*$")))
-    least = None
-    for n, words_with_n in sorted(counts.groupBy("n").agg(F.count("*")).collect(), reverse=True):
-        most -= words_with_n
-        if most < 0:
-            break
-        least = n
-    return [r.word for r in sorted(counts.filter(F.col("n") >= F.lit(least)).collect(), key=lambda r: (-r.n, r.word))]
+def words_within(value: str) -> Iterator[str]:
+    """Every stretch of letters in a value that could be a word, in lower case."""
+    for run in LETTERS.findall(value.lower()):
+        for start in range(len(run) - 2):
+            for end in range(start + 3, min(start + LONGEST, len(run)) + 1):
+                if run[start] != "-" != run[end - 1]:
+                    yield run[start:end]
 
 
 def _piece_cost(piece: str, ranks: Mapping[str, int]) -> float | None:
@@ -118,8 +113,8 @@ def guess_cost(value: str, ranks: Mapping[str, int], enough: float = 40.0) -> fl
     return min(best[-1], enough)
 
 
-def find_secrets(text: str | None, ranks: Mapping[str, int], costly: float = COSTLY) -> list[tuple[str, int, int, float]]:
-    """Spans (kind, start, end, guesses as log10) of one text by start, then kind; none for null.
+def candidates(text: str | None) -> list[tuple[str, int, int, str]]:
+    """Known shapes and values in a credential context as (kind, start, end, value) by start, then kind; none for null.
 
     Within a kind spans don't overlap.  Spans of kind ``guess`` cover only the value.
     """
@@ -128,36 +123,89 @@ def find_secrets(text: str | None, ranks: Mapping[str, int], costly: float = COS
     found = [("assign", m.start(), m.end(), m[1]) for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
     found += [("access", m.start(), m.end(), m[0]) for m in ACCESS.finditer(text)]
     found += [("hex", m.start(), m.end(), m[0]) for m in HEX.finditer(text)]
-    spans = [(kind, start, end, guess_cost(value, ranks)) for kind, start, end, value in found]
-    for m in CONTEXT.finditer(text):
-        if len(m[1]) >= 6 and (cost := guess_cost(m[1], ranks)) >= costly:
-            spans.append(("guess", m.start(1), m.end(1), cost))
-    return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
+    found += [("guess", m.start(1), m.end(1), m[1]) for m in CONTEXT.finditer(text) if len(m[1]) >= 6]
+    return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-SPANS = ArrayType(StructType([StructField("kind", StringType()), StructField("start", LongType()), StructField("end", LongType()), StructField("guesses", DoubleType())]))
+def _span_type(*last: StructField) -> ArrayType:
+    return ArrayType(StructType([StructField("kind", StringType()), StructField("start", LongType()), StructField("end", LongType()), *last]))
 
 
-def scan_secrets(docs: DataFrame, text: str = "text", words=None, spans: str = "secrets") -> DataFrame:
-    """``docs`` with the secrets of each whole text as an array of (kind, start, end, guesses).
+CANDIDATES, SPANS = _span_type(StructField("value", StringType())), _span_type(StructField("guesses", DoubleType()))
 
-    Positions count characters, the end exclusive.  ``words`` ranks the words an attacker
-    tries first; by default these are common passwords, then the words of ``docs``.
-    Null and empty texts have none; a column named ``spans`` is replaced.
+
+def word_counts(found: DataFrame, text: str, words: DataFrame) -> DataFrame:
+    """(word, n) for those of ``words`` that several documents hold.
+
+    Values that follow the name of a credential don't count, so a leaked password doesn't
+    become a word.
     """
-    ranks = word_ranks([*COMMON_WORDS, *corpus_words(docs, text)] if words is None else words)
-    return add_columns(docs, [text], [StructField(spans, SPANS)], lambda: lambda t: (find_secrets(t, ranks),))
+    prose = F.when(F.size("__found") > 0, F.regexp_replace(text, CONTEXT.pattern, " ")).otherwise(F.col(text))
+    held = found.select(F.explode(F.array_distinct(F.split(F.lower(prose), r"[^\p{L}\p{N}_-]+"))).alias("word"))
+    if fits_broadcast(words):
+        held = held.join(F.broadcast(words), "word", "left_semi")
+    return held.groupBy("word").agg(F.count("*").alias("n")).filter("n > 1")
 
 
-def hidden_parts(text: str | None, ranks: Mapping[str, int], costly: float = COSTLY) -> list[tuple[int, int]]:
-    """Where the secrets of a text stand, in order and without overlap; of an assignment, only the value.
+def value_costs(found: DataFrame, text: str) -> DataFrame:
+    """(value, guesses) for each distinct value among the candidates ``__found`` of documents.
+
+    An attacker tries common passwords first.  Any other word takes as many guesses as there
+    are documents for each one that holds it.
+    """
+    values = stored(found.select(F.explode(F.transform("__found", lambda s: s["value"])).alias("value")).distinct())
+
+    def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows: list[tuple[str, str]] = []
+        for batch in batches:
+            for value in batch["value"]:
+                rows += ((value, word) for word in set(words_within(value)))
+                if len(rows) > 50_000:
+                    yield pd.DataFrame(rows, columns=["value", "word"])
+                    rows = []
+        yield pd.DataFrame(rows, columns=["value", "word"], dtype=object)
+
+    within = stored(values.mapInPandas(parts, "value string, word string"))
+    counts = stored(word_counts(found, text, stored(within.select("word").distinct())))
+    guesses = F.lit(float(found.count())) / F.col("n")
+    known = within.join(small(counts), "word").groupBy("value").agg(F.collect_list(F.struct("word", guesses.alias("rank"))).alias("words"))
+    common = word_ranks()
+
+    def price(value: str, words: list[dict] | None) -> tuple[float]:
+        return (guess_cost(value, {w["word"]: w["rank"] for w in words or ()} | common),)
+
+    return stored(add_columns(values.join(known, "value", "left"), ["value", "words"], [StructField("guesses", DoubleType())], lambda: price, drop=("words",)))
+
+
+def scan_secrets(docs: DataFrame, text: str = "text", spans: str = "secrets", costly: float = COSTLY) -> DataFrame:
+    """``docs`` with the secrets of each whole text as an array of (kind, start, end, guesses).
+
+    Positions count characters, the end exclusive; guesses are powers of ten.  Values that
+    only their context makes suspicious are left out if they take less than ``costly``.
+    Null and empty texts have no secrets; a column named ``spans`` is replaced.
+    """
+    found = add_columns(docs.drop(spans), [text], [StructField("__found", CANDIDATES)], lambda: lambda t: (candidates(t),))
+    found = stored(found.withColumn("__row", F.monotonically_increasing_id()))
+    each = found.select("__row", F.posexplode("__found").alias("at", "s")).select("__row", "at", "s.*")
+    priced = each.join(small(value_costs(found, text)), "value").filter((F.col("kind") != "guess") | (F.col("guesses") >= costly))
+    lists = priced.groupBy("__row").agg(F.sort_array(F.collect_list(F.struct("at", "kind", "start", "end", "guesses"))).alias("__spans"))
+    # Only texts with candidates are joined; all others stay where they are.
+    none = F.array().cast(SPANS)
+    kept = F.transform("__spans", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["guesses"].alias("guesses")))
+    with_spans = found.filter(F.size("__found") > 0).join(lists, "__row", "left").withColumn(spans, F.coalesce(kept, none))
+    without = found.filter(F.size("__found") == 0).withColumn(spans, none)
+    return with_spans.drop("__row", "__found", "__spans").unionByName(without.drop("__row", "__found"))
+
+
+def hidden_parts(text: str, spans: list[tuple[str, int, int, float]], costly: float = COSTLY) -> list[tuple[int, int]]:
+    """Which parts of a text to mask for its secrets, in order and without overlap; of an assignment, only the value.
 
     A value that is cheap to guess, a single word, a drawn line or a call in program code
     (``token = tokenizer.decode(ids)``) is no secret, although it stands where one would.  An assigned
     value that mixes letters and digits like a chosen password is one, however cheap.
     """
     parts: list[tuple[int, int]] = []
-    for kind, start, end, guesses in find_secrets(text, ranks, costly):
+    for kind, start, end, guesses in spans:
         if kind in ("assign", "guess"):
             start = ASSIGN.match(text, start).start(1) if kind == "assign" else start
             value = text[start:end].rstrip(".")
@@ -176,18 +224,19 @@ def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]") ->
 
     Null and empty texts stay, and repeated rows are masked alike.
     """
-    ranks = word_ranks([*COMMON_WORDS, *corpus_words(docs, text)])
 
-    def masked(value: str | None) -> tuple[str | None]:
+    def masked(value: str, spans: list[dict]) -> tuple[str]:
         parts, done = [], 0
-        for start, end in hidden_parts(value, ranks):
+        for start, end in hidden_parts(value, [(s["kind"], s["start"], s["end"], s["guesses"]) for s in spans]):
             parts += [value[done:start], mask]
             done = end
-        return ("".join([*parts, value[done:]]) if done else value,)
+        return ("".join([*parts, value[done:]]),)
 
-    order = docs.columns
-    field = StructField(text, StringType())
-    return add_columns(docs, [text], [field], lambda: masked).select(*(F.col(f"`{c}`") for c in order))
+    scanned = scan_secrets(docs, text, "__secrets")
+    hit = add_columns(scanned.filter(F.size("__secrets") > 0), [text, "__secrets"], [StructField(text, StringType())], lambda: masked, drop=("__secrets",))
+    clean = scanned.filter(F.size("__secrets") == 0)
+    order = [F.col(f"`{c}`") for c in docs.columns]
+    return clean.select(*order).unionByName(hit.select(*order))
 
 
 def span_list(spans, kinds: tuple[str, ...] | None = None):

@@ -41,25 +41,25 @@ def source_targets(docs: DataFrame, text: str = "text", source: str = "source",
     )
 
 
-def mix_copies(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str = "doc_id", seed: int = 0) -> DataFrame:
+def mix_copies(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str = "doc_id", seed: int = 0, mix: str = "mix") -> DataFrame:
     """``docs`` with the struct ``mix``: source_size, target, rate, and how many ``copies`` the mix takes.
 
     A document is taken floor(rate) times, and once more with the rest as probability.
     A hash of its id, text and ``seed`` decides, so reruns agree.  Documents of the null
-    source form a source of their own.  A column named ``mix`` is replaced.
+    source form a source of their own.  A column of that name is replaced.
     """
-    targets = broadcast_if_small(stored(source_targets(docs, text, source).select(F.struct("*").alias("mix"))))
+    targets = broadcast_if_small(stored(source_targets(docs, text, source).select(F.struct("*").alias(mix))))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text)), 11) * 2.0**-53
-    joined = docs.drop("mix").join(targets, F.col(source).eqNullSafe(F.col("mix.source")))
-    rate = F.col("mix.rate")
+    joined = docs.drop(mix).join(targets, F.col(source).eqNullSafe(F.col(f"{mix}.source")))
+    rate = F.col(f"{mix}.rate")
     copies = (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("long")
-    return joined.withColumn("mix", F.col("mix").withField("copies", copies).dropFields("source"))
+    return joined.withColumn(mix, F.col(mix).withField("copies", copies).dropFields("source"))
 
 
 def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str = "doc_id", seed: int = 0) -> DataFrame:
     """The mix itself: each document as many times as it is taken, with its columns unchanged."""
-    done = mix_copies(docs, text, source, doc_id, seed).filter("mix.copies > 0")
-    return done.select(*(F.col(f"`{c}`") for c in docs.columns if c != "mix"), F.explode(F.array_repeat(F.lit(0), F.col("mix.copies").cast("int"))).alias("__copy")).drop("__copy")
+    done = mix_copies(docs, text, source, doc_id, seed, "__mix").filter("__mix.copies > 0")
+    return done.select(*(F.col(f"`{c}`") for c in docs.columns), F.explode(F.array_repeat(F.lit(0), F.col("__mix.copies").cast("int"))).alias("__copy")).drop("__copy")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

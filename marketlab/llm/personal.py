@@ -51,16 +51,23 @@ def _account_pattern() -> re.Pattern:
 
 
 IBAN = _account_pattern()
-# How sure each kind is by itself, and words nearby that speak for it.
+def _begins_with(words: str) -> re.Pattern:
+    return re.compile(rf"(?i)\b(?:{'|'.join(words.split())})")
+
+
+# How sure each kind is by itself, and beginnings of English, German, French, Spanish and Italian words that speak for it.
 BASE_SCORE = {"email": 0.9, "ip": 0.6, "card": 0.7, "phone": 0.6, "iban": 0.9}
 SPEAKS_FOR = {
-    "email": re.compile(r"(?i)mail|contact|write to"),
-    "ip": re.compile(r"(?i)\bip\b|address|host|server"),
-    "card": re.compile(r"(?i)card|visa|credit|payment|expir"),
-    "phone": re.compile(r"(?i)phone|\btel\b|call|mobile|fax"),
-    "iban": re.compile(r"(?i)iban|account|bank|transfer"),
+    "email": _begins_with("mail e-mail email contact kontakt contacto contatt courriel correo write schreib écri escrib scriv reply answer"),
+    "ip": _begins_with("ip address adress adresse dirección indirizzo host server serv client gateway router login ping"),
+    "card": _begins_with("card karte carte tarjeta carta visa master amex credit kredit crédit crédito credito debit pay zahl pai pag expir cvv cvc"),
+    "phone": _begins_with("phone tel mobil cell call anruf ruf appel llam chiam fax handy portable móvil whatsapp sms"),
+    "iban": _begins_with("iban account konto compte cuenta conto bank banque banco banca bic swift transfer überweis virement bonific"),
 }
-SPEAKS_AGAINST = re.compile(r"(?i)order|part no|serial|version|isbn|invoice|example")
+# Such beginnings that speak of order, part or document numbers instead.
+SPEAKS_AGAINST = _begins_with(
+    "order bestell command pedido ordin part artikel article artículo serial serien série serie version isbn issn invoice rechnung facture factura fattura example beispiel exemple ejemplo esempio test"
+)
 # Characters on either side in which such words count.
 NEARBY = 40
 
@@ -136,7 +143,7 @@ def scan_personal(docs: DataFrame, text: str = "text", spans: str = "personal")
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data of every document: counts by kind, a digest of the spans of these kinds, and all spans."""
+    """Personal data of every document: counts by kind, a digest of the spans of these kinds, all spans, and the score of each."""
     done = scan_personal(table(spark, folder, "documents").select("doc_id", "text")).drop("text")
     count = lambda kind: F.size(F.filter("personal", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return done.select(
@@ -144,4 +151,5 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         *(count(k) for k in KINDS[:4]),
         F.sha2(span_list("personal", KINDS[:4]).cast("binary"), 256).alias("base_sha256"),
         span_list("personal").alias("spans"),
+        F.array_join("personal.score", ",").alias("scores"),
     )

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlab.llm.frames import broadcast_if_small, stored
+from marketlab.session import fresh_path
 from marketlab.tables import table
 
 SHARD_BYTES = 64 << 20
@@ -73,17 +74,31 @@ def assign_shards(rows: DataFrame, pages: list[tuple[int, DataFrame]], code: str
 
 
 def shard_documents(docs: DataFrame, max_bytes: int = SHARD_BYTES, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """The id of each document with its UTF-8 ``bytes`` and its ``shard``.
+    """``docs`` with the UTF-8 ``bytes`` of each text and the number of its ``shard``.
 
     The texts of a shard take at most ``max_bytes``; only a single text that is larger by
-    itself makes a larger shard.  A null text takes no bytes.  Equal rows may part.
+    itself makes a larger shard.  A null text takes no bytes.  Equal rows may part.  Columns
+    of ``docs`` that bear an added name are replaced.
     """
+    size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
     # Pinned once: the codes of equal rows depend on how the input was read.
-    rows = stored(docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("bytes"), row_code([doc_id, text]).alias("code")))
-    return assign_shards(rows, shard_directory(rows, max_bytes)).drop("code")
+    rows = stored(docs.drop("shard").withColumn("bytes", size).withColumn("__code", row_code([doc_id, text])))
+    pages = shard_directory(rows.select("bytes", F.col("__code").alias("code")), max_bytes)
+    return assign_shards(rows, pages, "__code").drop("__code")
+
+
+def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """Write ``docs`` as one Parquet folder ``shard=<number>`` per shard below the new folder ``path``, and return them as read from there.
+
+    All rows of a shard are written by one task, as a single file, since their size is bounded.
+    An empty table leaves a folder without shards.
+    """
+    done = shard_documents(docs, max_bytes, text, doc_id)
+    done.repartition("shard").write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(done.schema).parquet(path)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of every document, and how many bits of the code it is chosen by."""
-    done = shard_documents(table(spark, folder, "documents"))
+    """The shard that every document was written to, and how many bits of the code it is chosen by."""
+    done = write_shards(table(spark, folder, "documents"), fresh_path(spark, "document-shards"))
     return done.select("doc_id", "bytes", "shard", (F.length(F.bin("shard")) - 1).alias("bits"))

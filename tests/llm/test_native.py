@@ -39,7 +39,9 @@ def test_mix_comes_near_its_targets(spark):
         taken[r.source] += r.size * r.mix.copies
         target[r.source] = r.mix.target
     assert all(abs(taken[s] - target[s]) < 0.05 * target[s] for s in target)
-    assert mixing.mix_sources(docs).count() == sum(r.mix.copies for r in counted)
+    mixed = mixing.mix_sources(docs)
+    assert mixed.columns == docs.columns
+    assert mixed.filter("mix = 1").count() == sum(r.mix.copies for r in counted)
     again = {r.doc_id: r.mix.copies for r in mixing.mix_copies(docs.repartition(3)).collect()}
     assert again == {r.doc_id: r.mix.copies for r in counted}
 
@@ -68,6 +70,20 @@ def test_shards_fit_and_split_only_where_needed(spark):
             assert size[k] + size[half] > 2000
 
 
+def test_written_shards_hold_every_row_once(spark, tmp_path):
+    docs = spark.range(500).select((F.col("id") % 490).alias("doc_id"), F.repeat(F.lit("é"), (F.col("id") % 40).cast("int")).alias("text"), F.col("id").alias("row"), F.lit("x").alias("shard"))
+    back = sharding.write_shards(docs, str(tmp_path / "out"), max_bytes=3000)
+    assert back.columns == ["doc_id", "text", "row", "bytes", "shard"]
+    assert sorted(r.row for r in back.collect()) == list(range(500))
+    folders = list((tmp_path / "out").glob("shard=*"))
+    assert len(folders) >= 20000 // 3000
+    for shard in folders:
+        rows = spark.read.parquet(str(shard))
+        assert len(list(shard.glob("*.parquet"))) == 1
+        assert rows.agg(F.sum(F.octet_length("text"))).first()[0] <= 3000
+    assert sharding.write_shards(docs.limit(0), str(tmp_path / "none")).count() == 0
+
+
 def test_equal_rows_part(spark):
     docs = spark.range(400).select(F.lit(7).alias("doc_id"), F.repeat(F.lit("x"), F.lit(100)).alias("text"), F.lit("a").alias("shard"))
     size = defaultdict(int)

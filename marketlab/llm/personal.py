@@ -51,6 +51,8 @@ def _account_pattern() -> re.Pattern:
 
 
 IBAN = _account_pattern()
+
+
 def _begins_with(words: str) -> re.Pattern:
     return re.compile(rf"(?i)\b(?:{'|'.join(words.split())})")
 
@@ -59,14 +61,14 @@ def _begins_with(words: str) -> re.Pattern:
 BASE_SCORE = {"email": 0.9, "ip": 0.6, "card": 0.7, "phone": 0.6, "iban": 0.9}
 SPEAKS_FOR = {
     "email": _begins_with("mail e-mail email contact kontakt contacto contatt courriel correo write schreib écri escrib scriv reply answer"),
-    "ip": _begins_with("ip address adress adresse dirección indirizzo host server serv client gateway router login ping"),
-    "card": _begins_with("card karte carte tarjeta carta visa master amex credit kredit crédit crédito credito debit pay zahl pai pag expir cvv cvc"),
-    "phone": _begins_with("phone tel mobil cell call anruf ruf appel llam chiam fax handy portable móvil whatsapp sms"),
+    "ip": _begins_with(r"ip\b address adress adresse dirección indirizzo host server serv client gateway router login ping"),
+    "card": _begins_with("card karte carte tarjeta carta visa master amex credit kredit crédit crédito credito debit pay zahl paiement pago expir cvv cvc"),
+    "phone": _begins_with(r"phone tel\b telef téléph mobil cell call anruf ruf appel llam chiam fax handy portable móvil whatsapp sms"),
     "iban": _begins_with("iban account konto compte cuenta conto bank banque banco banca bic swift transfer überweis virement bonific"),
 }
 # Such beginnings that speak of order, part or document numbers instead.
 SPEAKS_AGAINST = _begins_with(
-    "order bestell command pedido ordin part artikel article artículo serial serien série serie version isbn issn invoice rechnung facture factura fattura example beispiel exemple ejemplo esempio test"
+    r"order bestell command pedido ordin part\x20no artikel article artículo serial serien série serie version isbn issn invoice rechnung facture factura fattura example beispiel exemple ejemplo esempio test"
 )
 # Characters on either side in which such words count.
 NEARBY = 40

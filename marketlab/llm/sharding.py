@@ -81,8 +81,11 @@ def shard_documents(docs: DataFrame, max_bytes: int = SHARD_BYTES, text: str = "
     of ``docs`` that bear an added name are replaced.
     """
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
-    # Pinned once: the codes of equal rows depend on how the input was read.
-    rows = stored(docs.drop("shard").withColumn("bytes", size).withColumn("__code", row_code([doc_id, text])))
+    # Pinned once, since the codes of equal rows depend on how the input was read; as Parquet, so that
+    # the directory is built without reading the texts.
+    path = fresh_path(docs.sparkSession, "sharded")
+    docs.drop("shard").withColumn("bytes", size).withColumn("__code", row_code([doc_id, text])).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
     pages = shard_directory(rows.select("bytes", F.col("__code").alias("code")), max_bytes)
     return assign_shards(rows, pages, "__code").drop("__code")
 

@@ -143,12 +143,18 @@ def tick_signal_bars(spark: SparkSession, folder: str) -> DataFrame:
     return B.vwap_bars(prints, key="feed")
 
 
-def tick_quality_run(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Whole job: scrub, write signal/noise/malformed per feed, pooled normality report of the returns."""
+def tick_quality_run(spark: SparkSession, folder: str, out_dir: str | None = None, most_returns: int | None = None) -> DataFrame:
+    """Whole job: scrub, write signal/noise/malformed per feed, pooled normality report of the returns.
+
+    With ``most_returns`` the report rests on a repeatable sample of exactly that many
+    returns where there are more; the written lines are always complete.
+    """
     out_dir = out_dir or fresh_path(spark, "tick-quality")
     judged = scrubbed(spark, folder, raw=True).checkpoint()
     write_signal_noise(judged, f"{out_dir}/lines")
     rets = K.tick_returns(judged).checkpoint()
+    if most_returns is not None:
+        rets = N.sample_rows(rets, RETURN_TIEBREAK, most_returns)
     report = N.normality_report(rets, "ret", RETURN_TIEBREAK).checkpoint()
     report.write.mode("overwrite").parquet(f"{out_dir}/report")
     return report

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from marketlab.operators import normality as N
 from marketlab.plans import sentiment, ticks
 from tests import rules
 
@@ -162,3 +163,11 @@ def test_gap_profile(spark, small_tables, scrub_rows):
         for q, v in ((0.5, p50), (0.9, p90), (0.99, p99)):
             ranks = np.flatnonzero(xs == v) + 1
             assert len(ranks) and np.min(np.abs(ranks - math.ceil(q * len(xs)))) <= 0.01 * len(xs) + 1
+
+
+def test_quality_report_rests_on_a_sample_of_the_size_asked_for(spark, small_tables):
+    whole, part = (ticks.tick_quality_run(spark, small_tables, most_returns=most).first() for most in (None, 500))
+    assert whole.n > 500 == part.n
+    chosen = N.sample_rows(ticks.returns(spark, small_tables, reused=True), ["feed", "seq"], 500).toPandas().ret
+    assert part["mean"] == pytest.approx(chosen.mean()) and part.sd == pytest.approx(chosen.std(ddof=0))
+    assert part.ad_stat == pytest.approx(rules.anderson_darling(chosen.to_numpy()), rel=1e-8)

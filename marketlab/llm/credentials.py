@@ -6,7 +6,7 @@ attacker needs: the cheapest way to cut the value into words, dates, repeats, ke
 walks and brute-force stretches.  Costly values are reported as spans of their own.
 
 Any word of the corpus can be a stretch, and costs the more guesses the fewer documents hold
-it.  Only words that occur in a value are counted, so no vocabulary has to be held anywhere.
+it.  Only the counts of words that occur in a value are kept, so no vocabulary has to be held anywhere.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from marketlab.llm.frames import add_columns, stored
-from marketlab.tables import fits_broadcast, small, table
+from marketlab.tables import small, table
 
 # Kinds of spans in the order in which equal starts are listed.
 KINDS = ("assign", "access", "hex", "guess")
@@ -135,16 +135,16 @@ CANDIDATES, SPANS = _span_type(StructField("value", StringType())), _span_type(S
 
 
 def word_counts(found: DataFrame, text: str, words: DataFrame) -> DataFrame:
-    """(word, n) for those of ``words`` that several documents hold.
+    """(word, n) for those of the distinct ``words`` that several documents hold.
 
     Values that follow the name of a credential don't count, so a leaked password doesn't
     become a word.
     """
     prose = F.when(F.size("__found") > 0, F.regexp_replace(text, CONTEXT.pattern, " ")).otherwise(F.col(text))
     held = found.select(F.explode(F.array_distinct(F.split(F.lower(prose), r"[^\p{L}\p{N}_-]+"))).alias("word"))
-    if fits_broadcast(words):
-        held = held.join(F.broadcast(words), "word", "left_semi")
-    return held.groupBy("word").agg(F.count("*").alias("n")).filter("n > 1")
+    # Counted first, so that each word is looked up once and not in every document.  This is no semi-join,
+    # because Spark would move one below the count.
+    return held.groupBy("word").agg(F.count("*").alias("n")).filter("n > 1").join(small(words), "word")
 
 
 def value_costs(found: DataFrame, text: str) -> DataFrame:

@@ -23,6 +23,8 @@ ROW_BITS = 20
 # Bits looked at beyond those that shards of equal size would need.
 SPARE_BITS = 5
 DEEPEST = 63
+# The pinned rows and the shards are on disk together; Spark's default codec takes far more room for texts.
+CODEC = "zstd"
 
 
 def row_code(columns: list[str]) -> Column:
@@ -84,7 +86,7 @@ def shard_documents(docs: DataFrame, max_bytes: int = SHARD_BYTES, text: str = "
     # Pinned once, since the codes of equal rows depend on how the input was read; as Parquet, so that
     # the directory is built without reading the texts.
     path = fresh_path(docs.sparkSession, "sharded")
-    docs.drop("shard").withColumn("bytes", size).withColumn("__code", row_code([doc_id, text])).write.parquet(path)
+    docs.drop("shard").withColumn("bytes", size).withColumn("__code", row_code([doc_id, text])).write.parquet(path, compression=CODEC)
     rows = docs.sparkSession.read.parquet(path)
     pages = shard_directory(rows.select("bytes", F.col("__code").alias("code")), max_bytes)
     return assign_shards(rows, pages, "__code").drop("__code")
@@ -97,7 +99,7 @@ def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES, text:
     An empty table leaves a folder without shards.
     """
     done = shard_documents(docs, max_bytes, text, doc_id)
-    done.repartition("shard").write.partitionBy("shard").parquet(path)
+    done.repartition("shard").write.partitionBy("shard").parquet(path, compression=CODEC)
     return docs.sparkSession.read.schema(done.schema).parquet(path)
 
 

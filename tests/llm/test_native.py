@@ -1,5 +1,6 @@
 """Mixing and sharding against direct calculations."""
 
+import os
 from collections import defaultdict
 
 import pytest
@@ -84,6 +85,18 @@ def test_written_shards_hold_every_row_once(spark, tmp_path):
     assert sharding.write_shards(docs.limit(0), str(tmp_path / "none")).count() == 0
 
 
+def test_shards_and_pinned_rows_take_less_room_than_by_default(spark, tmp_path):
+    # Made-up texts of hexadecimal digits, which hold half as many bits as they take.
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 512).alias("text"))
+    docs.write.parquet(str(tmp_path / "default"))
+    sharding.write_shards(docs, str(tmp_path / "out"))
+    pinned = {f.removeprefix("file:") for f in sharding.shard_documents(docs).inputFiles()}
+    bytes_of = lambda files: sum(os.path.getsize(f) for f in files)
+    default = bytes_of((tmp_path / "default").glob("*.parquet"))
+    assert bytes_of((tmp_path / "out").rglob("*.parquet")) < 0.8 * default
+    assert 0 < bytes_of(f for f in pinned if "/sharded-" in f) < 0.8 * default
+
+
 def test_equal_rows_part(spark):
     docs = spark.range(400).select(F.lit(7).alias("doc_id"), F.repeat(F.lit("x"), F.lit(100)).alias("text"), F.lit("a").alias("shard"))
     size = defaultdict(int)
